@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake import session as _session
 from ticklake.operators import bars as bar_ops
 from ticklake.operators import candles as candle_ops
+from ticklake.operators import decode as decode_ops
+from ticklake.operators import frames as frame_ops
 from ticklake.operators import quotes as quote_ops
+from ticklake.operators import tables as table_ops
 from ticklake.operators import trades as trade_ops
+from ticklake.plans import backfill as backfill_plan
 from ticklake.plans import dashboard as panels
-from ticklake.sources.lake import read_table
+from ticklake.sources import warehouse
+from ticklake.sqltext import with_ctes
+from ticklake.sources.lake import read_table, scan_lake_feed as _scan, table_path
 
 UTC = dt.timezone.utc
 
@@ -201,3 +207,204 @@ def buy_sell_imbalance(
 
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
     return panels.data_freshness(lake_facts(spark, root))
+
+
+# Socket frames.
+
+def _routed(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.route(_tables(spark, root, "ws_frames"))
+
+
+def unwrap_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.unwrap_frames(_tables(spark, root, "ws_frames"))
+
+
+def route_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.route_frames(_tables(spark, root, "ws_frames"))
+
+
+def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.normalize_trades(_routed(spark, root))
+
+
+def normalize_candles(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.normalize_candles(_routed(spark, root))
+
+
+def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.normalize_quotes(_routed(spark, root))
+
+
+def select_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.select_subscriptions(_routed(spark, root), _tables(spark, root, "subscriptions"))
+
+
+def frame_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.frame_quality_counts(_routed(spark, root))
+
+
+def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.heavy_hitter_symbols(_routed(spark, root))
+
+
+def frames_to_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Socket frames to one-minute trade bars: route, subscribe, normalise, dedup, aggregate."""
+    kept = frame_ops.select_subscribed(_routed(spark, root), _tables(spark, root, "subscriptions"))
+    trades = frame_ops.normalize_trades(kept)
+    return bar_ops.trade_bars(trade_ops.fact_trades(trades))
+
+
+# Broker records.
+
+def decode_records(spark: SparkSession, root: str) -> DataFrame:
+    return decode_ops.decode_records(_tables(spark, root, "topic_records"))
+
+
+def decode_with_record_time(spark: SparkSession, root: str) -> DataFrame:
+    return decode_ops.decode_with_record_time(_tables(spark, root, "topic_records"))
+
+
+def decode_failure_counts(spark: SparkSession, root: str) -> DataFrame:
+    return decode_ops.decode_failure_counts(_tables(spark, root, "topic_records"))
+
+
+def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return decode_ops.duplicate_delivery_report(_tables(spark, root, "topic_records"))
+
+
+def publish_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows of all three feeds encoded as broker records."""
+    trades = decode_ops.encode_records(_tables(spark, root, "lake_trades"), "trade")
+    klines = decode_ops.encode_records(_tables(spark, root, "lake_klines"), "kline")
+    quotes = _tables(spark, root, "lake_quotes")
+    quote_cols = [c for c in quotes.columns if c != "event_time"]
+    return trades.unionByName(klines).unionByName(decode_ops.encode_records(quotes, "bookTicker", quote_cols))
+
+
+# Stored tables: scans, versioned reads, maintenance, upserts.
+
+def _work_db(spark: SparkSession) -> str:
+    return table_ops.work_database(spark, _session.checkpoint_root(spark))
+
+
+def scan_lake_feed(spark: SparkSession, root: str) -> DataFrame:
+    _session.configure(spark)
+    return _scan(spark, table_path(root, "lake_trades"))
+
+
+def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return table_ops.latest_by_key(_tables(spark, root, "bar_upserts"))
+
+
+def _stored_bars(spark: SparkSession, root: str) -> str:
+    """The versioned bar table, stored partitioned by date and symbol in a new catalog table."""
+    table = table_ops.unique_table(_work_db(spark), "bar_upserts")
+    rows = table_ops.with_partition_date(_tables(spark, root, "bar_upserts"), "time")
+    table_ops.create_table(rows, table, ["time", "_version"])
+    return table
+
+
+def _read_back(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    return spark.table(table).select(*columns)
+
+
+RETENTION_AS_OF = dt.datetime(2024, 4, 5, tzinfo=UTC)
+RETENTION_TTL = dt.timedelta(days=30)
+
+
+def compact_table(spark: SparkSession, root: str) -> DataFrame:
+    table = _stored_bars(spark, root)
+    table_ops.compact_table(spark, table)
+    return _read_back(spark, table, _tables(spark, root, "bar_upserts").columns)
+
+
+def apply_retention(
+    spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF, ttl: dt.timedelta = RETENTION_TTL
+) -> DataFrame:
+    table = _stored_bars(spark, root)
+    table_ops.apply_retention(spark, table, as_of, ttl)
+    return _read_back(spark, table, _tables(spark, root, "bar_upserts").columns)
+
+
+def daily_table_maintenance(
+    spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF, ttl: dt.timedelta = RETENTION_TTL
+) -> DataFrame:
+    """Compaction, then retention, on one stored bar table."""
+    table = _stored_bars(spark, root)
+    table_ops.compact_table(spark, table)
+    table_ops.apply_retention(spark, table, as_of, ttl)
+    return _read_back(spark, table, _tables(spark, root, "bar_upserts").columns)
+
+
+def serving_table_write(spark: SparkSession, root: str) -> DataFrame:
+    """Facts stored partitioned by date and symbol, each file ordered by the key, read back."""
+    table = table_ops.unique_table(_work_db(spark), "fact_trades")
+    table_ops.create_table(table_ops.with_partition_date(lake_facts(spark, root), "event_time"), table,
+                           ["event_time", "trade_id"])
+    return spark.table(table).select(*trade_ops.FACT_COLUMNS, "date")
+
+
+def _topic_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades decoded from the broker trade topic and typed like stored trades."""
+    decoded = decode_ops.decode_records(_tables(spark, root, "topic_records"))
+    return trade_ops.type_trades(decoded.select(*trade_ops.LAKE_TRADE_COLUMNS))
+
+
+def merge_trades_into_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the broker's new trades into the fact table built from the lake."""
+    table = table_ops.unique_table(_work_db(spark), "fact_trades")
+    table_ops.create_table(table_ops.with_partition_date(lake_facts(spark, root), "event_time"), table,
+                           ["event_time", "trade_id"])
+    new_facts = trade_ops.fact_trades(_topic_trades(spark, root))
+    table_ops.upsert(spark, table, new_facts, ("symbol", "trade_id"), "event_time", table_ops.earliest_fact)
+    return spark.table(table).select(*trade_ops.FACT_COLUMNS)
+
+
+BACKFILL_CUTOFF = dt.datetime(2024, 3, 7, 12, 0, 30, tzinfo=UTC)
+
+
+def backfill_serving_tables(spark: SparkSession, root: str, cutoff: dt.datetime | None = BACKFILL_CUTOFF) -> DataFrame:
+    """Rebuild and upsert all four serving tables (twice, to show the rerun changes nothing)."""
+    target = backfill_plan.create_serving_tables(spark, _work_db(spark))
+    for _ in range(2):
+        backfill_plan.backfill(
+            spark,
+            _tables(spark, root, "lake_trades"),
+            _tables(spark, root, "lake_klines"),
+            _tables(spark, root, "lake_quotes"),
+            cutoff,
+            target,
+        )
+    return spark.table(target.trade_bars).select(*bar_ops.BAR_COLUMNS)
+
+
+def warehouse_append(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Append the facts to a warehouse table over JDBC, in batches of 10,000 with 2 writers, and read back.
+
+    Without ``url`` the warehouse is an in-memory database private to
+    this Spark process.
+    """
+    target = url or warehouse.private_database_url()
+    table = "fact_trades"
+    warehouse.append(lake_facts(spark, root), target, table, batch_size=10_000, writers=2)
+    return warehouse.read(spark, target, table).select(*trade_ops.FACT_COLUMNS)
+
+
+# Reference statements (DuckDB) for the stored-table jobs.
+
+SCAN_LAKE_FEED_SQL = "SELECT * FROM lake_trades"
+SERVING_TABLE_WRITE_SQL = f"SELECT *, CAST(event_time AS DATE) AS date FROM ({trade_ops.FACT_TRADES_SQL})"
+WAREHOUSE_APPEND_SQL = trade_ops.FACT_TRADES_SQL
+MERGE_TRADES_INTO_FACTS_SQL = with_ctes(
+    ("typed", f"""
+{trade_ops.TYPED_TRADES_SQL}
+UNION ALL
+SELECT symbol,
+       CASE WHEN regexp_full_match(event_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{6}}')
+            THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S.%f') END AS event_time,
+       CASE WHEN regexp_full_match(trade_id, '[0-9]{{1,19}}') THEN TRY_CAST(trade_id AS BIGINT) END AS trade_id,
+       price, quantity, side
+FROM ({decode_ops.DECODE_RECORDS_SQL})
+"""),
+    final=trade_ops.FACTS_FROM_TYPED_SQL,
+)

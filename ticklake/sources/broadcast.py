@@ -1,0 +1,17 @@
+"""Broadcast joins only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the (small, settings-sized) input only.  Past the
+    bound the DataFrame is returned unmarked and the join falls back to a
+    shuffle join chosen by Spark.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
