@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import session as _session
+from ticklake.operators import analytics
 from ticklake.operators import bars as bar_ops
 from ticklake.operators import candles as candle_ops
 from ticklake.operators import decode as decode_ops
@@ -408,3 +409,94 @@ FROM ({decode_ops.DECODE_RECORDS_SQL})
 """),
     final=trade_ops.FACTS_FROM_TYPED_SQL,
 )
+
+
+# Analytics.
+
+def _topic_trade_records(spark: SparkSession, root: str) -> DataFrame:
+    """Broker trade records decoded, with the record's timestamp, partition and offset."""
+    records = _tables(spark, root, "topic_records")
+    return decode_ops.decode_messages(records, "feed.trades", ("partition", "offset", "timestamp"))
+
+
+def _returns(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.minute_returns(lake_candle_bars(spark, root))
+
+
+def minute_returns(spark: SparkSession, root: str) -> DataFrame:
+    return _returns(spark, root)
+
+
+def realized_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.realized_volatility_daily(_returns(spark, root))
+
+
+def ewma_close(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    return analytics.ewma_close(lake_candle_bars(spark, root), alpha)
+
+
+def volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.volume_profile(lake_facts(spark, root))
+
+
+def intraday_volume_curve(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.intraday_volume_curve(lake_facts(spark, root))
+
+
+def large_trade_alerts(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    return analytics.large_trade_alerts(lake_facts(spark, root), factor)
+
+
+def activity_sessions(spark: SparkSession, root: str, gap_seconds: int = 300) -> DataFrame:
+    return analytics.activity_sessions(lake_facts(spark, root), gap_seconds)
+
+
+def top_symbols_by_volume(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return analytics.top_symbols_by_volume(lake_facts(spark, root), n)
+
+
+def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_trade_size_quantiles(lake_facts(spark, root))
+
+
+def approx_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_trades(_topic_trade_records(spark, root))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_lag_quantiles(_topic_trade_records(spark, root))
+
+
+def trade_latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.trade_latency_stats(_topic_trade_records(spark, root))
+
+
+def late_trades_behind_watermark(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_trades_behind_watermark(_topic_trade_records(spark, root))
+
+
+def minute_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.minute_gap_report(lake_trade_bars(spark, root))
+
+
+def trade_id_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.trade_id_gap_report(lake_facts(spark, root))
+
+
+def trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.trade_quote_asof(lake_facts(spark, root), _tables(spark, root, "lake_quotes"))
+
+
+def effective_spread_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.effective_spread_daily(trade_quote_asof(spark, root))
+
+
+def candle_trade_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.candle_trade_reconciliation(lake_candle_bars(spark, root), lake_facts(spark, root))
+
+
+def feed_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.feed_coverage_daily(
+        _tables(spark, root, "subscriptions"), lake_facts(spark, root), lake_candle_bars(spark, root),
+        _tables(spark, root, "lake_quotes"),
+    )
