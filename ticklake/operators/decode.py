@@ -150,3 +150,41 @@ SELECT topic, count(*) AS records, count(DISTINCT value) AS distinct_values,
        count(*) - count(DISTINCT value) AS repeated
 FROM topic_records GROUP BY topic
 """
+
+
+def _field_sql(name: str, kind: str) -> str:
+    t = f"json_type(j, '$.{name}')"
+    v = f"j->>'$.{name}'"
+    if kind == "string":
+        return f"CASE WHEN {t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN {v} END AS {name}"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) END AS {name}"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS INTEGER) END AS {name}"
+    return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) END AS {name}"
+
+
+def decoded_topic_sql(topic: str, fields: list[tuple[str, str]], keep: str = 'partition, "offset"') -> str:
+    """DuckDB statement decoding one topic's values by the from_json field rules."""
+    cols = ",\n       ".join(_field_sql(n, k) for n, k in fields)
+    return f"""
+SELECT {keep},
+       {cols}
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                     THEN CAST(decode(value) AS JSON) END AS j
+      FROM topic_records WHERE topic = '{topic}')
+"""
+
+
+KLINE_FIELDS = [("event_time", "string"), ("symbol", "string"), ("interval", "string"), ("open_time", "string"),
+                ("close_time", "string"), ("open", "double"), ("close", "double"), ("high", "double"),
+                ("low", "double"), ("volume", "double"), ("trade_count", "int"), ("is_closed", "boolean")]
+QUOTE_FIELDS = [("symbol", "string"), ("update_id", "string"), ("bid_price", "double"), ("bid_qty", "double"),
+                ("ask_price", "double"), ("ask_qty", "double")]
+
+DECODE_WITH_RECORD_TIME_SQL = (
+    "SELECT partition, \"offset\", symbol, update_id, bid_price, bid_qty, ask_price, ask_qty, event_time FROM ("
+    + decoded_topic_sql("feed.bookticker", QUOTE_FIELDS,
+                        "partition, \"offset\", CAST(timezone('UTC', timestamp) AS TIMESTAMP) AS event_time")
+    + ")"
+)

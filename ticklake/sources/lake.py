@@ -39,20 +39,18 @@ def with_trade_date(lake_trades: DataFrame) -> DataFrame:
     return lake_trades.withColumn("date", utc_date(parse_event_time("event_time")))
 
 
-def partitioned_schema(schema: StructType) -> StructType:
-    """``schema`` plus the lake's partition columns, for reading it back."""
-    fields = [f for f in schema.fields if f.name not in ("date", "symbol")]
-    return StructType(
-        fields
-        + [
-            StructField("date", DateType(), True),
-            StructField("symbol", StringType(), True),
-            StructField(BATCH_COLUMN, LongType(), True),
-        ]
-    )
+PARTITION_TYPES = {"date": DateType(), "symbol": StringType(), "topic": StringType()}
+
+
+def partitioned_schema(schema: StructType, partition_by: tuple[str, ...] = ("date", "symbol")) -> StructType:
+    """``schema`` plus the partition columns, for reading a partitioned feed back."""
+    fields = [f for f in schema.fields if f.name not in partition_by]
+    parts = [StructField(c, PARTITION_TYPES[c], True) for c in partition_by]
+    return StructType(fields + parts + [StructField(BATCH_COLUMN, LongType(), True)])
 
 
-def append_lake_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+def append_lake_batch(batch: DataFrame, path: str, batch_id: int,
+                      partition_by: tuple[str, ...] = ("date", "symbol")) -> None:
     """Append one micro-batch (with a ``date`` column) to the lake at ``path``.
 
     Rows land in ``date=/symbol=/batch_id=`` partitions.  Writing the same
@@ -63,14 +61,15 @@ def append_lake_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """
     (
         batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        .repartition("date", "symbol")
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "symbol", BATCH_COLUMN)
+        .partitionBy(*partition_by, BATCH_COLUMN)
         .parquet(path)
     )
 
 
-def read_lake(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned lake feed back, without the batch id."""
-    return spark.read.schema(partitioned_schema(schema)).parquet(path).drop(BATCH_COLUMN)
+def read_lake(spark: SparkSession, path: str, schema: StructType,
+              partition_by: tuple[str, ...] = ("date", "symbol")) -> DataFrame:
+    """Read a partitioned feed back, without the batch id."""
+    return spark.read.schema(partitioned_schema(schema, partition_by)).parquet(path).drop(BATCH_COLUMN)
