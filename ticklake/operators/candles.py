@@ -91,21 +91,19 @@ def candle_sanity_check(lake_klines: DataFrame) -> DataFrame:
 CLOSED_CANDLES_SQL = "SELECT * FROM lake_klines WHERE is_closed"
 
 OHLCV_BARS_SQL = r"""
-SELECT symbol, time,
-       arg_max(open, k) AS open, arg_max(high, k) AS high, arg_max(low, k) AS low,
-       arg_max(close, k) AS close, arg_max(volume, k) AS volume
+SELECT symbol, time, open, high, low, close, volume
 FROM (
   SELECT *,
          CASE WHEN regexp_full_match(open_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(open_time, '%Y-%m-%d %H:%M:%S') END AS time,
-         (coalesce(CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}')
-                        THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S.%f') END, TIMESTAMP '0001-01-01'),
-          coalesce(trade_count, -2147483648), coalesce(volume, -1e308), coalesce(close, -1e308),
-          coalesce(high, -1e308), coalesce(low, -1e308), coalesce(open, -1e308)) AS k
+         CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}')
+              THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S.%f') END AS et
   FROM lake_klines
   WHERE is_closed AND interval = '1m' AND symbol IS NOT NULL
 ) WHERE time IS NOT NULL
-GROUP BY symbol, time
+QUALIFY row_number() OVER (PARTITION BY symbol, time
+  ORDER BY et DESC NULLS LAST, trade_count DESC NULLS LAST, volume DESC NULLS LAST, close DESC NULLS LAST,
+           high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) = 1
 """
 
 CANDLE_SANITY_CHECK_SQL = """

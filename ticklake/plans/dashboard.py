@@ -223,7 +223,7 @@ TRADE_COUNT_IN_RANGE_SQL = with_ctes(*FACT_CTES, final=f"""
 SELECT count(*) AS trades FROM facts WHERE {_SEL.format(t='event_time')}
 """)
 LAST_PRICE_SQL = with_ctes(*_CANDLES, final="""
-SELECT arg_max(close, (time, symbol)) AS price FROM candles WHERE symbol IN ('VAPOFUSDT', 'BYMOUSDT')
+SELECT (SELECT close FROM candles WHERE symbol IN ('VAPOFUSDT', 'BYMOUSDT') ORDER BY time DESC, symbol DESC LIMIT 1) AS price
 """)
 LIST_SYMBOLS_SQL = with_ctes(*_CANDLES, final="SELECT DISTINCT symbol FROM candles ORDER BY symbol")
 SYMBOL_DAY_STATS_SQL = with_ctes(*FACT_CTES, final="""
