@@ -255,3 +255,44 @@ FROM bars WHERE symbol IN ('VAPOFUSDT', 'BYMOUSDT')
 ORDER BY time DESC, symbol
 """)
 DATA_FRESHNESS_SQL = with_ctes(*FACT_CTES, final="SELECT symbol, max(event_time) AS latest FROM facts GROUP BY symbol")
+
+
+def panels(
+    facts: DataFrame,
+    trade_bars: DataFrame,
+    candle_bars: DataFrame,
+    spread_bars: DataFrame,
+    sel: Selection,
+    as_of: dt.datetime,
+) -> dict[str, DataFrame]:
+    """Every dashboard panel for one selection and clock, by panel name."""
+    return {
+        "candle_series": candle_series(candle_bars, sel),
+        "vwap_volume_series": vwap_volume_series(trade_bars, sel),
+        "buy_sell_series": buy_sell_series(trade_bars, sel),
+        "spread_series": spread_series(spread_bars, sel),
+        "total_volume": total_volume(candle_bars, sel),
+        "trade_count_in_range": trade_count_in_range(facts, sel),
+        "last_price": last_price(candle_bars, sel.symbols),
+        "list_symbols": list_symbols(candle_bars),
+        "buy_sell_imbalance": buy_sell_imbalance(trade_bars, sel.symbols, as_of, dt.timedelta(hours=1)),
+    }
+
+
+def refresh(panel_frames: dict[str, DataFrame], refreshes: int = 1, interval_seconds: float = 5.0) -> DataFrame:
+    """Evaluate every panel ``refreshes`` times, ``interval_seconds`` apart.
+
+    Returns, per refresh and panel, the number of rows the panel showed.
+    Panel results are small (one selection's bars), so each refresh
+    brings them to the driver as a dashboard would.
+    """
+    import time
+
+    spark = next(iter(panel_frames.values())).sparkSession
+    rows = []
+    for i in range(refreshes):
+        if i:
+            time.sleep(interval_seconds)
+        for name, df in panel_frames.items():
+            rows.append((i, name, len(df.collect())))
+    return spark.createDataFrame(rows, "refresh int, panel string, rows bigint")

@@ -500,3 +500,20 @@ def feed_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
         _tables(spark, root, "subscriptions"), lake_facts(spark, root), lake_candle_bars(spark, root),
         _tables(spark, root, "lake_quotes"),
     )
+
+
+def dashboard_refresh(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION,
+                      as_of: dt.datetime = panels.DEFAULT_AS_OF, refreshes: int = 1) -> DataFrame:
+    """Refresh every panel of the dashboard over serving tables built once from the lake.
+
+    The facts and the three bar tables are checkpointed to the shared
+    checkpoint folder, so each refresh reads them instead of recomputing
+    them from the lake.
+    """
+    _session.checkpoint_root(spark)
+    facts = lake_facts(spark, root).checkpoint()
+    trade_bars_df = bar_ops.trade_bars(facts).checkpoint()
+    candle_bars = lake_candle_bars(spark, root).checkpoint()
+    spread_bars_df = lake_spread_bars(spark, root).checkpoint()
+    frames = panels.panels(facts, trade_bars_df, candle_bars, spread_bars_df, sel, as_of)
+    return panels.refresh(frames, refreshes)
