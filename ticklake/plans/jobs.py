@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake import session as _session
 from ticklake.operators import analytics
@@ -139,9 +140,35 @@ def quote_sequence_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Dashboard panels.
+#
+# Panels filter on bar keys.  Catalyst pushes the symbol predicate through
+# the bar aggregates to the Parquet scan; the time predicate is on a
+# derived bucket, so the jobs add an equivalent (or wider) predicate on
+# the stored column, which Parquet row-group statistics can skip on.
+# Trade bars get no such time pre-filter: deduplication keeps a trade's
+# earliest copy, which may lie outside the range.
+
+
+def _selected_candles(spark: SparkSession, root: str, sel: panels.Selection) -> DataFrame:
+    fmt = "%Y-%m-%d %H:%M:%S"
+    start = sel.start.astimezone(UTC).replace(microsecond=0).strftime(fmt)
+    end = sel.end.astimezone(UTC).strftime(fmt)
+    klines = _tables(spark, root, "lake_klines").filter(
+        F.col("symbol").isin(list(sel.symbols)) & (F.col("open_time") >= start) & (F.col("open_time") <= end)
+    )
+    return candle_ops.ohlcv_bars(klines)
+
+
+def _selected_spreads(spark: SparkSession, root: str, sel: panels.Selection) -> DataFrame:
+    quotes = _tables(spark, root, "lake_quotes").filter(
+        F.col("symbol").isin(list(sel.symbols))
+        & (F.col("event_time") >= F.lit(sel.start - dt.timedelta(minutes=1)))
+        & (F.col("event_time") < F.lit(sel.end + dt.timedelta(minutes=1)))
+    )
+    return quote_ops.spread_bars(quotes)
 
 def candle_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.candle_series(lake_candle_bars(spark, root), sel)
+    return panels.candle_series(_selected_candles(spark, root, sel), sel)
 
 
 def vwap_volume_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
@@ -153,11 +180,11 @@ def buy_sell_series(spark: SparkSession, root: str, sel: panels.Selection = pane
 
 
 def spread_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.spread_series(lake_spread_bars(spark, root), sel)
+    return panels.spread_series(_selected_spreads(spark, root, sel), sel)
 
 
 def total_volume(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.total_volume(lake_candle_bars(spark, root), sel)
+    return panels.total_volume(_selected_candles(spark, root, sel), sel)
 
 
 def trade_count_in_range(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
