@@ -264,3 +264,96 @@ def heavy_hitter_symbols(routed: DataFrame, support: float = 0.01) -> DataFrame:
         .filter(F.col("frames_estimate") >= F.lit(support) * F.col("day_frames"))
         .select("day", "symbol", "frames_estimate")
     )
+
+
+# Reference statements (DuckDB).
+
+def _int_sql(path: str) -> str:
+    return (f"coalesce(json_type(d, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"AND TRY_CAST(d->>'{path}' AS BIGINT) IS NOT NULL, false)")
+
+
+def _str_sql(path: str) -> str:
+    return f"coalesce(json_type(d, '{path}') = 'VARCHAR', false)"
+
+
+def _bool_sql(path: str) -> str:
+    return f"coalesce(json_type(d, '{path}') = 'BOOLEAN', false)"
+
+
+def _dec_sql(path: str) -> str:
+    return (
+        f"coalesce(json_type(d, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (json_type(d, '{path}') = 'VARCHAR' AND "
+        f"regexp_full_match(d->>'{path}', '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?')), false)"
+    )
+
+
+_TRADE_OK_SQL = " AND ".join([_int_sql("$.E"), _str_sql("$.s"), _int_sql("$.t"), _dec_sql("$.p"), _dec_sql("$.q"),
+                              _bool_sql("$.m")])
+_KLINE_OK_SQL = " AND ".join([_int_sql("$.E"), _str_sql("$.s"), "coalesce(json_type(d, '$.k') = 'OBJECT', false)",
+                              _int_sql("$.k.t"), _int_sql("$.k.T"), _str_sql("$.k.i"), _dec_sql("$.k.o"),
+                              _dec_sql("$.k.h"), _dec_sql("$.k.l"), _dec_sql("$.k.c"), _dec_sql("$.k.v"),
+                              _int_sql("$.k.n"), _bool_sql("$.k.x")])
+_QUOTE_OK_SQL = " AND ".join([_int_sql("$.u"), _str_sql("$.s"), _dec_sql("$.b"), _dec_sql("$.B"), _dec_sql("$.a"),
+                              _dec_sql("$.A")])
+
+UNWRAPPED_SQL = """
+SELECT CAST(timezone('UTC', recv_time) AS TIMESTAMP) AS recv_time, conn_id, frame, j IS NOT NULL AS parsed,
+       CASE WHEN j IS NULL THEN NULL WHEN json_type(j, '$.stream') = 'VARCHAR' THEN j->>'$.stream' ELSE '' END AS stream,
+       CASE WHEN j IS NULL THEN NULL WHEN json_exists(j, '$.data') THEN j->'$.data' ELSE j END AS d
+FROM (SELECT *, CASE WHEN json_valid(frame) AND json_type(frame) = 'OBJECT' THEN CAST(frame AS JSON) END AS j FROM ws_frames)
+"""
+
+ROUTED_SQL = f"""
+SELECT *, CASE WHEN NOT parsed THEN 'malformed' WHEN feed IS NULL THEN 'unrouted'
+               WHEN feed = 'trade' AND {_TRADE_OK_SQL} THEN 'ok'
+               WHEN feed = 'kline' AND {_KLINE_OK_SQL} THEN 'ok'
+               WHEN feed = 'bookTicker' AND {_QUOTE_OK_SQL} THEN 'ok' ELSE 'malformed' END AS status
+FROM (SELECT *, CASE WHEN contains(stream, '@bookTicker') THEN 'bookTicker'
+                     WHEN json_type(d, '$.e') = 'VARCHAR' AND d->>'$.e' = 'trade' THEN 'trade'
+                     WHEN json_type(d, '$.e') = 'VARCHAR' AND d->>'$.e' = 'kline' THEN 'kline' END AS feed
+      FROM ({UNWRAPPED_SQL}))
+"""
+
+ROUTE_FRAMES_SQL = f"SELECT recv_time, conn_id, frame, feed, status FROM ({ROUTED_SQL})"
+FRAME_QUALITY_COUNTS_SQL = f"SELECT CAST(recv_time AS DATE) AS day, feed, status, count(*) AS frames FROM ({ROUTED_SQL}) GROUP BY ALL"
+
+_TRADE_COLUMNS_SQL = """
+recv_time, make_timestamp(CAST(d->>'$.E' AS BIGINT) * 1000) AS event_time, d->>'$.s' AS symbol,
+CAST(d->>'$.t' AS BIGINT) AS trade_id, CAST(d->>'$.p' AS DOUBLE) AS price, CAST(d->>'$.q' AS DOUBLE) AS quantity,
+CASE WHEN CAST(d->>'$.m' AS BOOLEAN) THEN 'SELL' ELSE 'BUY' END AS side
+"""
+NORMALIZE_TRADES_SQL = f"SELECT {_TRADE_COLUMNS_SQL} FROM ({ROUTED_SQL}) WHERE feed = 'trade' AND status = 'ok'"
+NORMALIZE_QUOTES_SQL = f"""
+SELECT recv_time, d->>'$.s' AS symbol, CAST(d->>'$.u' AS BIGINT) AS update_id, CAST(d->>'$.b' AS DOUBLE) AS bid_price,
+       CAST(d->>'$.B' AS DOUBLE) AS bid_qty, CAST(d->>'$.a' AS DOUBLE) AS ask_price, CAST(d->>'$.A' AS DOUBLE) AS ask_qty
+FROM ({ROUTED_SQL}) WHERE feed = 'bookTicker' AND status = 'ok'
+"""
+NORMALIZE_CANDLES_SQL = f"""
+SELECT recv_time, make_timestamp(CAST(d->>'$.E' AS BIGINT) * 1000) AS event_time, d->>'$.s' AS symbol,
+       d->>'$.k.i' AS interval, date_trunc('second', make_timestamp(CAST(d->>'$.k.t' AS BIGINT) * 1000)) AS open_time,
+       date_trunc('second', make_timestamp(CAST(d->>'$.k.T' AS BIGINT) * 1000)) AS close_time,
+       CAST(d->>'$.k.o' AS DOUBLE) AS open, CAST(d->>'$.k.h' AS DOUBLE) AS high, CAST(d->>'$.k.l' AS DOUBLE) AS low,
+       CAST(d->>'$.k.c' AS DOUBLE) AS close, CAST(d->>'$.k.v' AS DOUBLE) AS volume,
+       CAST(d->>'$.k.n' AS INTEGER) AS trade_count, CAST(d->>'$.k.x' AS BOOLEAN) AS is_closed
+FROM ({ROUTED_SQL}) WHERE feed = 'kline' AND status = 'ok'
+"""
+SUBSCRIBED_SQL = f"""
+SELECT r.* FROM ({ROUTED_SQL}) r
+WHERE r.status = 'ok' AND EXISTS (
+  SELECT 1 FROM subscriptions s
+  WHERE s.active AND upper(trim(s.symbol)) = upper(r.d->>'$.s')
+    AND (r.feed <> 'kline' OR coalesce(s.kline_interval, '1m') = r.d->>'$.k.i'))
+"""
+SELECT_SUBSCRIPTIONS_SQL = f"SELECT recv_time, conn_id, feed, d->>'$.s' AS symbol, frame FROM ({SUBSCRIBED_SQL})"
+FRAMES_TO_TRADE_BARS_SQL = f"""
+WITH facts AS (
+  SELECT * FROM (SELECT {_TRADE_COLUMNS_SQL} FROM ({SUBSCRIBED_SQL}) WHERE feed = 'trade')
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY event_time, price, quantity, side) = 1
+)
+SELECT symbol, date_trunc('minute', event_time) AS time, sum(quantity) AS volume,
+       CASE WHEN sum(quantity) = 0 THEN NULL ELSE sum(price * quantity) / sum(quantity) END AS vwap,
+       count(*) AS trade_count, coalesce(sum(quantity) FILTER (WHERE side = 'BUY'), 0.0) AS buy_volume,
+       coalesce(sum(quantity) FILTER (WHERE side = 'SELL'), 0.0) AS sell_volume
+FROM facts GROUP BY 1, 2
+"""
