@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions import bucket_start, id_rank, parse_event_time, parse_id, utc_date
+from ticklake.operators.bars import BAR_CTES, FACT_CTES
+from ticklake.operators.candles import OHLCV_BARS_SQL
+from ticklake.operators.decode import DECODE_RECORDS_SQL
+from ticklake.operators.quotes import QUOTES_UTC_SQL, UID_RANK_SQL
+from ticklake.sqltext import with_ctes
 
 MINUTE_US = 60_000_000
 HOUR = 3600
@@ -381,12 +386,6 @@ def feed_coverage_daily(
 
 # Reference statements (DuckDB).
 
-from ticklake.operators.bars import BAR_CTES, FACT_CTES  # noqa: E402
-from ticklake.operators.candles import OHLCV_BARS_SQL  # noqa: E402
-from ticklake.operators.decode import DECODE_RECORDS_SQL  # noqa: E402
-from ticklake.operators.quotes import QUOTES_UTC_SQL, UID_RANK_SQL  # noqa: E402
-from ticklake.sqltext import with_ctes  # noqa: E402
-
 _CANDLES = ("candles", OHLCV_BARS_SQL)
 _RETURNS = ("returns", """
 SELECT c.symbol, c.time, p.close AS prev_close, c.close, ln(c.close / p.close) AS log_return

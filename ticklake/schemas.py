@@ -30,7 +30,7 @@ _TYPES = {
 }
 
 
-def _columns(spec: str) -> StructType:
+def columns(spec: str) -> StructType:
     """A nullable schema from ``"name TYPE, name TYPE"`` pairs of simple types."""
     fields = []
     for item in spec.split(","):
@@ -39,15 +39,15 @@ def _columns(spec: str) -> StructType:
     return StructType(fields)
 
 # Stored feeds, as decoded messages are appended to the lake.
-LAKE_TRADES = _columns(
+LAKE_TRADES = columns(
     "event_time STRING, symbol STRING, side STRING, price DOUBLE, quantity DOUBLE, trade_id STRING"
 )
-LAKE_KLINES = _columns(
+LAKE_KLINES = columns(
     "event_time STRING, symbol STRING, interval STRING, open_time STRING, close_time STRING, "
     "open DOUBLE, close DOUBLE, high DOUBLE, low DOUBLE, volume DOUBLE, trade_count INT, "
     "is_closed BOOLEAN"
 )
-LAKE_QUOTES = _columns(
+LAKE_QUOTES = columns(
     "symbol STRING, update_id STRING, bid_price DOUBLE, bid_qty DOUBLE, ask_price DOUBLE, "
     "ask_qty DOUBLE, event_time TIMESTAMP"
 )
@@ -55,35 +55,35 @@ LAKE_QUOTES = _columns(
 # Broker messages: the JSON value of one topic record, by feed.
 TRADE_MESSAGE = LAKE_TRADES
 KLINE_MESSAGE = LAKE_KLINES
-QUOTE_MESSAGE = _columns(
+QUOTE_MESSAGE = columns(
     "symbol STRING, update_id STRING, bid_price DOUBLE, bid_qty DOUBLE, ask_price DOUBLE, ask_qty DOUBLE"
 )
 
 # Broker records with the columns a Kafka source delivers.
-TOPIC_RECORDS = _columns(
+TOPIC_RECORDS = columns(
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
     "timestampType INT"
 )
 
 # Raw socket frames and configured subscriptions.
-WS_FRAMES = _columns("recv_time TIMESTAMP, conn_id BIGINT, frame STRING")
-SUBSCRIPTIONS = _columns(
+WS_FRAMES = columns("recv_time TIMESTAMP, conn_id BIGINT, frame STRING")
+SUBSCRIPTIONS = columns(
     "symbol STRING, kline_interval STRING, active BOOLEAN, added_at TIMESTAMP"
 )
 
 # Serving tables.
-FACT_TRADES = _columns(
+FACT_TRADES = columns(
     "symbol STRING, event_time TIMESTAMP, trade_id BIGINT, price DOUBLE, quantity DOUBLE, side STRING"
 )
-TRADE_BARS = _columns(
+TRADE_BARS = columns(
     "symbol STRING, time TIMESTAMP, volume DOUBLE, vwap DOUBLE, trade_count BIGINT, "
     "buy_volume DOUBLE, sell_volume DOUBLE"
 )
-OHLCV_BARS = _columns(
+OHLCV_BARS = columns(
     "symbol STRING, time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
 )
-SPREAD_BARS = _columns("symbol STRING, time TIMESTAMP, avg_spread DOUBLE")
-VERSIONED_TRADE_BARS = _columns(
+SPREAD_BARS = columns("symbol STRING, time TIMESTAMP, avg_spread DOUBLE")
+VERSIONED_TRADE_BARS = columns(
     "symbol STRING, time TIMESTAMP, volume DOUBLE, vwap DOUBLE, trade_count BIGINT, "
     "buy_volume DOUBLE, sell_volume DOUBLE, _version BIGINT"
 )

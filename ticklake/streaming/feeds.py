@@ -30,12 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import schemas
 from ticklake.functions import bucket_start, parse_candle_time, utc_date
-from ticklake.operators import bars as bar_ops
 from ticklake.operators import candles as candle_ops
 from ticklake.operators import decode as decode_ops
 from ticklake.operators import frames as frame_ops
 from ticklake.operators import quotes as quote_ops
 from ticklake.operators import trades as trade_ops
+from ticklake.operators.tables import latest_by_key
 from ticklake.sources.lake import append_lake_batch, read_lake, with_trade_date
 from ticklake.sources.topics import topic_stream
 
@@ -148,8 +148,6 @@ def stream_trade_bars(records: DataFrame, bars_path: str, checkpoint: str, trigg
 
 def read_stream_bars(spark: SparkSession, bars_path: str) -> DataFrame:
     """The stream's bar table, each (symbol, time) at its latest version."""
-    from ticklake.operators.tables import latest_by_key
-
     rows = read_lake(spark, bars_path, schemas.VERSIONED_TRADE_BARS).select(*schemas.VERSIONED_TRADE_BARS.fieldNames())
     return latest_by_key(rows).drop("_version")
 
@@ -199,7 +197,7 @@ def stream_quotes(records: DataFrame, lake: str, partials: str, checkpoint: str,
     return _start(decoded_quotes(records), _with_batch(write), f"{checkpoint}/bookticker", trigger)
 
 
-SPREAD_PARTIALS = schemas._columns("symbol STRING, time TIMESTAMP, spread_sum DOUBLE, spreads BIGINT")
+SPREAD_PARTIALS = schemas.columns("symbol STRING, time TIMESTAMP, spread_sum DOUBLE, spreads BIGINT")
 
 
 def read_spread_bars(spark: SparkSession, partials: str) -> DataFrame:
@@ -285,8 +283,8 @@ def stream_frames_to_topics(frames: DataFrame, subscriptions: DataFrame, records
     return _start(frames, _with_batch(write), f"{checkpoint}/frames", trigger)
 
 
-FRAME_RECORDS = schemas._columns("recv_time TIMESTAMP, topic STRING, key BINARY, value BINARY")
-FRAME_QUALITY = schemas._columns("feed STRING, status STRING, frames BIGINT")
+FRAME_RECORDS = schemas.columns("recv_time TIMESTAMP, topic STRING, key BINARY, value BINARY")
+FRAME_QUALITY = schemas.columns("feed STRING, status STRING, frames BIGINT")
 
 
 def read_frame_records(spark: SparkSession, records_out: str) -> DataFrame:
@@ -317,7 +315,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
         if q.exception() is not None:
             raise q.exception()
 
-
-def trade_bars_from_facts(facts: DataFrame) -> DataFrame:
-    """Batch trade bars over the stream's facts, as the backfill computes them."""
-    return bar_ops.trade_bars(facts)
