@@ -36,7 +36,7 @@ BYTES_PER_BATCH = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _SENT = "part int, settled boolean, codes binary, docs binary"
-_FOUND = "doc long, codes binary"
+_FOUND = "doc long, code long"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -101,7 +101,7 @@ def _label(width: int, groups: int):
 
 
 def _repeats(table: pa.Table) -> pa.Table:
-    """One group: the codes that start in an earlier document too, by document."""
+    """One group: every code that starts in an earlier document too, with the documents it is repeated in."""
     codes, docs = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
     open_codes, open_docs = codes[:], docs[:]
     for settled, c, d in zip(*(table.column(n).to_pylist() for n in ("settled", "codes", "docs")), strict=True):
@@ -112,11 +112,7 @@ def _repeats(table: pa.Table) -> pa.Table:
     c, d = c[order], d[order]
     later = d > _first_owner(c, d)
     c, d = np.concatenate([*codes, c[later]]), np.concatenate([*docs, d[later]])
-    order = np.argsort(d, kind="stable")
-    c, d = c[order], d[order]
-    ends = np.flatnonzero(np.diff(d)) + 1 if len(d) else []
-    found = [(int(own_d[0]), own_c.tobytes()) for own_d, own_c in zip(np.split(d, ends), np.split(c, ends), strict=True) if len(own_d)]
-    return pa.table({"doc": pa.array([f[0] for f in found], pa.int64()), "codes": pa.array([f[1] for f in found], pa.binary())})
+    return pa.table({"doc": d, "code": c.view(np.int64)})
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -129,7 +125,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         .groupBy("part")
         .applyInArrow(_repeats, _FOUND)
         .groupBy("doc")
-        .agg(F.collect_list("codes").alias("codes"))
+        .agg(F.collect_list("code").alias("codes"))
     )
 
 
@@ -144,7 +140,7 @@ def _cut(width: int):
             kept = words
             if codes is not None and len(codes):
                 own = window_codes(word_hashes([(text or "").encode("utf-8", "replace")])[0], width)
-                starts = np.flatnonzero(np.isin(own, np.frombuffer(b"".join(codes), dtype=np.uint64)))
+                starts = np.flatnonzero(np.isin(own.view(np.int64), codes))
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + width, -1)
