@@ -102,7 +102,7 @@ def link_bucket(bits: np.ndarray, distance: int) -> list[tuple[int, int]]:
     padded = np.zeros(-(-n // 64) * 64, dtype="<u8")
     padded[:n] = bits
     spread = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    planes = np.packbits(spread.T, axis=1, bitorder="little").view(np.uint64)
+    planes = np.ascontiguousarray(np.packbits(spread.T, axis=1, bitorder="little")).view(np.uint64)
     group, turn, links = np.arange(n), np.zeros(n, dtype=bool), []
     while True:
         sizes = np.bincount(group, minlength=n)
