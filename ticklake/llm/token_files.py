@@ -20,13 +20,15 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +36,8 @@ from ticklake.llm.staging import staged
 
 IDS_PER_BLOCK = 1 << 20
 LANES = 2048
+#: Characters of text that are tokenized at a time; more repeat more words.
+CHARS_PER_BATCH = 8 << 20
 STEPS_PER_MARK = 128
 
 #: Shares of all ids add up to 2 ** SCALE.
@@ -120,12 +124,18 @@ class Coder:
         return out.reshape(-1)[first - begin * LANES : n - begin * LANES]
 
 
+#: Separates words while texts are cut; a text that holds it is encoded whole.
+_CUT = "\0"
+
+
 class WordEncoder:
-    """Tokenizes texts word by word, and remembers words.
+    """Tokenizes texts by their distinct words, and remembers words.
 
-    Meant for byte-level tokenizers, which never join a word with what stands
-    before the single space in front of it.  Texts in which white space
-    touches white space are cut only where that can't matter.
+    Meant for byte-level tokenizers.  They never join a word with what stands
+    before the single space in front of it, and their tokens are as long as
+    the bytes they stand for, so many words can be encoded as one text and
+    told apart afterwards.  Where white space touches white space, texts are
+    not cut.
     """
 
     MAX_WORDS, MAX_LENGTH = 600_000, 40
@@ -136,33 +146,59 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.length = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, id in vocabulary.items():
+            self.length[id] = len(token)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [np.array(e.ids, dtype="<u4") for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text as little-endian 32-bit integers."""
-        cut = [self._single.split(t) if self._double.search(t) else t.split(" ") for t in texts]
+    def _known(self, words: list[str]) -> list[bytes]:
+        """Ids of every word with a space in front."""
         if len(self.words) > self.MAX_WORDS:
             self.words.clear()
-        new = list({w for c in cut for w in c[1:]} - self.words.keys())
-        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        known = self.words.__getitem__
-        firsts = self._encode([c[0] for c in cut])
-        ids = [b"".join([first, *map(known, c[1:])]) for first, c in zip(firsts, cut, strict=True)]
+        new = [w for w in words if w not in self.words]
+        if new:
+            ids = self._encode([" " + " ".join(new)])[0]
+            ends = np.cumsum([len(w.encode()) + 1 for w in new])
+            cuts = 4 * np.concatenate(([0], np.searchsorted(np.cumsum(self.length[ids]), ends) + 1))
+            data = ids.tobytes()
+            self.words.update(zip(new, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+        found = [self.words[w] for w in words]
         for w in new:
             if len(w) > self.MAX_LENGTH:
                 del self.words[w]
-        return ids
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _pack(ids: bytes) -> bytes:
+        return found
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text."""
+        if not texts:
+            return []
+        marked, firsts = [], []
+        for text in texts:
+            cut = "" if _CUT in text else self._single.sub(_CUT, text) if self._double.search(text) else text.replace(" ", _CUT)
+            marked.append(cut)
+            firsts.append(text if _CUT in text else cut.partition(_CUT)[0])
+        lists = pc.split_pattern(pa.array(marked, pa.large_string()), _CUT)
+        bounds = lists.offsets.to_numpy()
+        words = lists.values.dictionary_encode()
+        # The first word of a text has no space in front and is an entry of its own.
+        entries = self._known(words.dictionary.to_pylist()) + [ids.tobytes() for ids in self._encode(firsts)]
+        index = words.indices.to_numpy().astype(np.int64)
+        index[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))
+        sizes = np.array([len(e) // 4 for e in entries])
+        ids, starts = np.frombuffer(b"".join(entries), dtype="<u4"), np.cumsum(sizes) - sizes
+        counts = sizes[index]
+        ends = np.cumsum(counts)
+        out = ids[np.repeat(starts[index] - ends + counts, counts) + np.arange(ends[-1])]
+        return np.split(out, ends[bounds[1:-1] - 1])
+
+
+def _pack(ids: np.ndarray) -> bytes:
     """Compressed ids, with their low bytes together, then the next ones."""
-    planes = np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T
+    planes = ids.view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
@@ -175,15 +211,27 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """(doc_id, packed): the ids of every text, with ``end`` appended."""
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    last = np.array([end], dtype="<u4").tobytes()
+    last = np.array([end], dtype="<u4")
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        if model.value not in _encoders:
-            _encoders[model.value] = WordEncoder(model.value)
-        return pd.Series([_pack(own + last) for own in _encoders[model.value].encode([t or "" for t in texts])])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, ids, texts, held = WordEncoder(model.value), [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            own = [_pack(np.append(i, last)) for i in encoder.encode(texts)]
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(own, pa.binary())], names=["doc_id", "packed"])
+
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids.append(doc)
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held >= CHARS_PER_BATCH:
+                    yield packed()
+                    ids, texts, held = [], [], 0
+        if ids:
+            yield packed()
 
-    return docs.select("doc_id", ids("text").alias("packed"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, packed binary")
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,8 +306,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
     )
 
 
-def _from_blocks(share: np.ndarray):
-    """Decodes blocks into one row for each document."""
+def _from_blocks(share: np.ndarray, before: dict[int, int]):
+    """Decodes blocks into one row for each document.  before: number of ids before each part."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(share)
@@ -272,12 +320,11 @@ def _from_blocks(share: np.ndarray):
                 starts = ends - row["lengths"]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([row["part"]] * len(ends), pa.int32()),
                         pa.array(row["doc_ids"], pa.int64()),
-                        pa.array(starts + row["start"]),
+                        pa.array(starts + row["start"] + before[row["part"]]),
                         pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
                     ],
-                    names=["part", "doc_id", "start", "ids"],
+                    names=["doc_id", "start", "ids"],
                 )
 
     return decode
@@ -291,12 +338,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     share = spark.read.parquet(f"{path}/frequencies").orderBy("id").toPandas()["share"].to_numpy()
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        F.col("part").alias("of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
-    )
-    return (
-        blocks.mapInArrow(_from_blocks(share), "part int, doc_id long, start long, ids binary")
-        .join(parts, F.col("part") == F.col("of"))
-        .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
-    )
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).toPandas().set_index("part")["n"].sort_index()
+    before = (parts.cumsum() - parts).to_dict()
+    return blocks.mapInArrow(_from_blocks(share, before), "doc_id long, start long, ids binary")
