@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from ticklake.llm.staging import staged
 
 IDS_PER_BLOCK = 1 << 20
-LANES = 2048
+LANES = 4096
 #: Characters of text that are tokenized at a time; more repeat more words.
 CHARS_PER_BATCH = 8 << 20
 STEPS_PER_MARK = 128
@@ -238,11 +238,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a partition."""
     counts = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for packed in batch.column(0):
-            own = np.bincount(_unpack(packed.as_py()))
-            if len(own) > len(counts):
-                counts = np.pad(counts, (0, len(own) - len(counts)))
-            counts[: len(own)] += own
+        own = np.bincount(np.concatenate([_unpack(packed.as_py()) for packed in batch.column(0)]))
+        counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
+        counts[: len(own)] += own
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
 
