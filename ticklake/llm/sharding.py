@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ticklake.llm.staging import row_key
 
 #: Rows of a partition, and of a block of a shard, that one task permutes.
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 100_000
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:

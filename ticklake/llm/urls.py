@@ -128,7 +128,8 @@ def _threshold(held_out: DataFrame) -> DataFrame:
     """One row (threshold): the score that best parts accepted from rejected held-out URLs.
 
     held_out: (verdict, score).  Maximises the mean of both classes' recall
-    over score bins a hundredth wide; 0 if a class is missing.
+    over score bins a hundredth wide, and lies half way to the bin below; 0 if
+    a class is missing.
     """
     bins = held_out.groupBy(F.round("score", 2).alias("bin")).agg(
         F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block")
@@ -138,7 +139,10 @@ def _threshold(held_out: DataFrame) -> DataFrame:
         1 - F.try_divide(F.sum("allow").over(upto) - F.col("allow"), F.sum("allow").over(every))
         + F.try_divide(F.sum("block").over(upto) - F.col("block"), F.sum("block").over(every))
     )
-    return bins.select("bin", recall.alias("recall")).agg(F.coalesce(F.max_by("bin", "recall"), F.lit(0.0)).alias("threshold"))
+    cut = (F.col("bin") + F.coalesce(F.lag("bin").over(upto), F.col("bin"))) / 2
+    return bins.select(cut.alias("cut"), recall.alias("recall")).agg(
+        F.coalesce(F.max_by("cut", "recall"), F.lit(0.0)).alias("threshold")
+    )
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
