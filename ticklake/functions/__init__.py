@@ -12,7 +12,7 @@ from ticklake.functions.times import (
     wall_clock_to_utc,
 )
 from ticklake.functions.ids import parse_id, id_rank
-from ticklake.functions.numbers import json_decimal_text
+from ticklake.functions.numbers import json_decimal_text, one_json_object, trimmed
 
 __all__ = [
     "bucket_start",
@@ -23,4 +23,6 @@ __all__ = [
     "parse_id",
     "id_rank",
     "json_decimal_text",
+    "one_json_object",
+    "trimmed",
 ]

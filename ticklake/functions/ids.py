@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One to nineteen ASCII digits, nothing else (no sign, space, exponent or point).
-ID_PATTERN = r"^[0-9]{1,19}$"
+ID_PATTERN = r"\A[0-9]{1,19}\z"
 
 
 def parse_id(text: Column | str) -> Column:

@@ -1,14 +1,34 @@
-"""JSON number rules for decimal values that the exchange quotes as text."""
+"""JSON rules: numbers that the exchange quotes as text, and texts that are one object."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # JSON number syntax: optional minus, integer part without leading zeros,
 # optional fraction, optional exponent.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def json_decimal_text(text: Column) -> Column:
     """True when ``text`` spells a JSON number (so 'NaN', '' and ' 1' do not)."""
     return text.rlike(JSON_NUMBER_PATTERN)
+
+
+def one_json_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so text after it would
+    pass.  Inside an array and inside an object it can't: what follows the
+    value must then fit there, and nothing fits both but the bare value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    first = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
+    return F.coalesce(first.startswith("OBJECT") & alone, F.lit(False))
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")

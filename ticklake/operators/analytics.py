@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions import bucket_start, id_rank, parse_event_time, parse_id, utc_date
+from ticklake.functions import bucket_start, id_rank, parse_event_time, parse_id, trimmed, utc_date
 from ticklake.operators.bars import BAR_CTES, FACT_CTES
 from ticklake.operators.candles import OHLCV_BARS_SQL
 from ticklake.operators.decode import DECODE_RECORDS_SQL
@@ -180,12 +180,17 @@ def approx_trade_size_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Dat
     ).select("symbol", "day", "trades", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_trades(decoded_trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (symbol, UTC day of broker time): records and estimated distinct trade ids."""
+def approx_distinct_trades(decoded_trades: DataFrame) -> DataFrame:
+    """Per (symbol, UTC day of broker time): records and distinct trade ids.
+
+    Sketches miss a bound in percent on days with a handful of trades, so ids
+    are counted in two steps: by id, then by day.  Both combine map-side.
+    """
     rows = decoded_trades.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    return rows.groupBy("symbol", utc_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("trade_id", rsd).alias("est")
-    ).select("symbol", "day", "records", F.least("est", "records").alias("distinct_trades"))
+    per_id = rows.groupBy("symbol", utc_date("timestamp").alias("day"), "trade_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("symbol", "day").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_trades")
+    )
 
 
 def trade_lags(decoded_trades: DataFrame) -> DataFrame:
@@ -367,7 +372,7 @@ def feed_coverage_daily(
     feeds.  Counts are per-(symbol, day) aggregates left-joined onto it.
     """
     names = subscriptions.filter(F.col("active") == F.lit(True)).select(
-        F.upper(F.trim(F.col("symbol"))).alias("symbol")
+        F.upper(trimmed(F.col("symbol"))).alias("symbol")
     ).distinct()
     trades = facts.groupBy("symbol", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("trades"))
     candles = candle_bars.groupBy("symbol", utc_date("time").alias("day")).agg(F.count(F.lit(1)).alias("candles"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions import utc_date
+from ticklake.functions import one_json_object, utc_date
 
 MESSAGE_SCHEMAS = {
     schemas.TOPIC_TRADES: schemas.TRADE_MESSAGE,
@@ -28,7 +28,25 @@ def value_text(col: str = "value") -> Column:
 
 def decoded(records: DataFrame, topic: str) -> Column:
     """The value of ``records`` decoded with ``topic``'s message schema, as a struct."""
-    return F.from_json(value_text(), MESSAGE_SCHEMAS[topic], {"mode": "PERMISSIVE"})
+    text = value_text()
+    parsed = F.from_json(text, MESSAGE_SCHEMAS[topic], {"mode": "PERMISSIVE"})
+    members = F.try_parse_json(text)
+
+    def field(name: str, is_text: bool) -> Column:
+        value = parsed.getField(name)
+        if not is_text:
+            return value.alias(name)
+        kind = F.schema_of_variant(F.try_variant_get(members, f"$.{name}", "variant"))
+        as_written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        return (
+            F.when(kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT"), value)
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), as_written)
+            .alias(name)
+        )
+
+    fields = [field(f.name, f.dataType.typeName() == "string") for f in MESSAGE_SCHEMAS[topic].fields]
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMAS[topic].fields])
+    return F.when(one_json_object(text), F.struct(*fields)).otherwise(nothing)
 
 
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
@@ -60,7 +78,7 @@ def decode_with_record_time(records: DataFrame) -> DataFrame:
 
 def decode_failure_counts(records: DataFrame) -> DataFrame:
     """Per (topic, UTC day of broker time): records, undecodable values, incomplete messages."""
-    parsed_object = F.coalesce(F.schema_of_variant(F.try_parse_json(value_text())).startswith("OBJECT"), F.lit(False))
+    parsed_object = one_json_object(value_text())
     per_topic = []
     for topic, schema in MESSAGE_SCHEMAS.items():
         d = decoded(records, topic)

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions import json_decimal_text, utc_date
-from ticklake.sources.broadcast import broadcast_if_bounded
+from ticklake.functions import json_decimal_text, one_json_object, trimmed, utc_date
 
 FEED_TRADE = "trade"
 FEED_KLINE = "kline"
@@ -42,7 +41,7 @@ def _all(checks: list[Column]) -> Column:
 def unwrap(frames: DataFrame) -> DataFrame:
     """Frames plus ``parsed`` (one JSON object), and variant columns ``_stream`` and ``_data``."""
     v = F.try_parse_json("frame")
-    obj = F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+    obj = one_json_object(F.col("frame"))
     stream_v = F.variant_get(v, "$.stream", "variant")
     stream = F.when(obj, F.when(kind(stream_v) == "STRING", _as(stream_v, "string")).otherwise(F.lit("")))
     data = F.when(obj, F.coalesce(F.variant_get(v, "$.data", "variant"), v))
@@ -78,6 +77,14 @@ def _is_integer_k(name: str) -> Column:
     return _k(name).isin(*INTEGER_KINDS)
 
 
+# Times outside the years 1 to 9999 are no exchange times and don't fit a timestamp.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def _is_epoch_k(name: str) -> Column:
+    return _is_integer_k(name) & _as(_m(name), "bigint").between(*EPOCH_MILLIS)
+
+
 def _is_decimal_k(name: str) -> Column:
     k = _k(name)
     numeric = k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
@@ -87,7 +94,7 @@ def _is_decimal_k(name: str) -> Column:
 
 def trade_fields() -> tuple[Column, dict[str, Column]]:
     """Validity and normalised columns of a trade data object (over extracted members)."""
-    valid = _all([_is_integer_k("em"), _k("s") == "STRING", _is_integer_k("t"), _is_decimal_k("p"),
+    valid = _all([_is_epoch_k("em"), _k("s") == "STRING", _is_integer_k("t"), _is_decimal_k("p"),
                   _is_decimal_k("q"), _k("m") == "BOOLEAN"])
     cols = {
         "event_time": F.timestamp_millis(_as(_m("em"), "bigint")),
@@ -103,8 +110,8 @@ def trade_fields() -> tuple[Column, dict[str, Column]]:
 def kline_fields() -> tuple[Column, dict[str, Column]]:
     """Validity and normalised columns of a candle data object (over extracted members)."""
     valid = _all([
-        _is_integer_k("em"), _k("s") == "STRING", F.coalesce(_k("k").startswith("OBJECT"), F.lit(False)),
-        _is_integer_k("kot"), _is_integer_k("kct"), _k("ki") == "STRING",
+        _is_epoch_k("em"), _k("s") == "STRING", F.coalesce(_k("k").startswith("OBJECT"), F.lit(False)),
+        _is_epoch_k("kot"), _is_epoch_k("kct"), _k("ki") == "STRING",
         _is_decimal_k("ko"), _is_decimal_k("kh"), _is_decimal_k("kl"), _is_decimal_k("kc"), _is_decimal_k("kv"),
         _is_integer_k("kn"), _k("kx") == "BOOLEAN",
     ])
@@ -200,17 +207,12 @@ def normalize_quotes(routed: DataFrame) -> DataFrame:
     return _normalize(routed, FEED_QUOTE, quote_fields)
 
 
-# Configured subscriptions are a small settings table; joining them is a
-# broadcast only while their row count stays under this bound.
-MAX_BROADCAST_SUBSCRIPTIONS = 100_000
-
-
 def configured_symbols(subscriptions: DataFrame) -> DataFrame:
     """(name, interval) of active subscriptions: trimmed, upper-cased, '1m' by default."""
     return (
         subscriptions.filter(F.col("active") == F.lit(True))
         .select(
-            F.upper(F.trim(F.col("symbol"))).alias("name"),
+            F.upper(trimmed(F.col("symbol"))).alias("name"),
             F.coalesce(F.col("kline_interval"), F.lit("1m")).alias("interval"),
         )
         .distinct()
@@ -226,7 +228,7 @@ def select_subscribed(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     ok = routed.filter(F.col("status") == "ok").withColumn("symbol", _as(_m("s"), "string")).withColumn(
         "_interval", _as(_m("ki"), "string")
     )
-    subs = broadcast_if_bounded(configured_symbols(subscriptions), MAX_BROADCAST_SUBSCRIPTIONS)
+    subs = configured_symbols(subscriptions)
     cond = (F.upper(ok["symbol"]) == subs["name"]) & (
         (ok["feed"] != F.lit(FEED_KLINE)) | (ok["_interval"] == subs["interval"])
     )

@@ -392,17 +392,16 @@ BACKFILL_CUTOFF = dt.datetime(2024, 3, 7, 12, 0, 30, tzinfo=UTC)
 
 
 def backfill_serving_tables(spark: SparkSession, root: str, cutoff: dt.datetime | None = BACKFILL_CUTOFF) -> DataFrame:
-    """Rebuild and upsert all four serving tables (twice, to show the rerun changes nothing)."""
+    """Rebuild and upsert all four serving tables."""
     target = backfill_plan.create_serving_tables(spark, _work_db(spark))
-    for _ in range(2):
-        backfill_plan.backfill(
-            spark,
-            _tables(spark, root, "lake_trades"),
-            _tables(spark, root, "lake_klines"),
-            _tables(spark, root, "lake_quotes"),
-            cutoff,
-            target,
-        )
+    backfill_plan.backfill(
+        spark,
+        _tables(spark, root, "lake_trades"),
+        _tables(spark, root, "lake_klines"),
+        _tables(spark, root, "lake_quotes"),
+        cutoff,
+        target,
+    )
     return spark.table(target.trade_bars).select(*bar_ops.BAR_COLUMNS)
 
 

@@ -22,6 +22,7 @@ are repaired by the backfill.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -298,10 +299,15 @@ def read_frame_quality(spark: SparkSession, quality_out: str) -> DataFrame:
     return rows.groupBy(F.col("date").alias("day"), "feed", "status").agg(F.sum("frames").alias("frames"))
 
 
-def run_all(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
+def run_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
     """Run the feed queries as one application: return when any of them ends, then stop the rest."""
+    end = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
-        spark.streams.awaitAnyTermination(timeout_seconds)
+        while all(q.isActive for q in queries) and (end is None or time.monotonic() < end):
+            queries[0].awaitTermination(0.5)
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
     finally:
         for q in queries:
             if q.isActive:
