@@ -25,7 +25,8 @@ def test_ids_and_decimals_end_where_the_text_ends(spark):
 
 def test_one_json_object(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "1", "", "null", None, '{"a":', "{'a':1}", '{"a":NaN}']
-    assert column(spark, texts, one_json_object) == [True, True] + [False] * 11
+    texts += ['{"a":1}]', '{"a":1}]} x', '{"a":1}} x', '{"a":1}\u00a0']
+    assert column(spark, texts, one_json_object) == [True, True] + [False] * 15
 
 
 def trade_frame(**changes):
@@ -41,6 +42,14 @@ def test_frames_with_impossible_times_are_tagged(spark):
     assert frames.normalize_trades(routed).count() == 1
 
 
+def test_the_last_member_of_a_name_counts(spark):
+    texts = [trade_frame().replace('"e": "trade"', '"e": 5, "\\u0065": "trade"'), trade_frame().replace('"p": "1.5"', '"p": "1.5", "p": "x"'),
+             trade_frame() + "\u00a0", trade_frame() + "]", " " + trade_frame() + "\r\n"]
+    rows = spark.createDataFrame([(None, i, t) for i, t in enumerate(texts)], "recv_time timestamp, conn_id long, frame string")
+    got = [(r["feed"], r["status"]) for r in frames.route_frames(rows).orderBy("conn_id").collect()]
+    assert got == [("trade", "ok"), ("trade", "malformed"), (None, "malformed"), (None, "malformed"), ("trade", "ok")]
+
+
 def records(spark, values):
     rows = [(b"k", v.encode(), schemas.TOPIC_TRADES, 0, i) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn(

@@ -12,7 +12,7 @@ from ticklake.functions.times import (
     wall_clock_to_utc,
 )
 from ticklake.functions.ids import parse_id, id_rank
-from ticklake.functions.numbers import json_decimal_text, one_json_object, trimmed
+from ticklake.functions.numbers import enclosed, json_decimal_text, one_json_object, trimmed
 
 __all__ = [
     "bucket_start",
@@ -22,6 +22,7 @@ __all__ = [
     "wall_clock_to_utc",
     "parse_id",
     "id_rank",
+    "enclosed",
     "json_decimal_text",
     "one_json_object",
     "trimmed",

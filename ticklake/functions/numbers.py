@@ -15,18 +15,26 @@ def json_decimal_text(text: Column) -> Column:
     return text.rlike(JSON_NUMBER_PATTERN)
 
 
+def enclosed(text: Column) -> Column:
+    """``text`` parsed as the only element of the array ``v`` of an object; null if it is no JSON.
+
+    The parser stops at the end of the first value, so text after it would
+    pass.  Enclosed, whatever follows the value must fit the array.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit("]}")))
+
+
 def one_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else.
 
-    The parser stops at the end of the first value, so text after it would
-    pass.  Inside an array and inside an object it can't: what follows the
-    value must then fit there, and nothing fits both but the bare value.
+    Text that closes the enclosing array and object itself could still hide
+    something after them, so such texts are parsed once more in another frame.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    first = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
-    return F.coalesce(first.startswith("OBJECT") & alone, F.lit(False))
+    whole = enclosed(text)
+    first = F.schema_of_variant(F.try_variant_get(whole, "$.v[0]", "variant"))
+    alone = F.try_variant_get(whole, "$.v[1]", "variant").isNull()
+    again = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(first.startswith("OBJECT") & alone & (~text.rlike(r"\]\s*\}") | again), F.lit(False))
 
 
 def trimmed(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Values are decoded with ``from_json`` in permissive mode: a member that is
 absent, null or of the wrong kind gives null for that field, and a value
-that is not a JSON object gives a row of nulls -- never an error.  A JSON
+that is not one JSON object gives a row of nulls -- never an error.  A JSON
 number read into a string field keeps its text as written.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions import one_json_object, utc_date
+from ticklake.functions import enclosed, one_json_object, utc_date
 
 MESSAGE_SCHEMAS = {
     schemas.TOPIC_TRADES: schemas.TRADE_MESSAGE,
@@ -26,40 +26,39 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def decoded(records: DataFrame, topic: str) -> Column:
-    """The value of ``records`` decoded with ``topic``'s message schema, as a struct."""
+def of_topic(records: DataFrame, topic: str) -> DataFrame:
+    """Records of one topic."""
+    return records.filter(F.col("topic") == F.lit(topic))
+
+
+def decode_messages(records: DataFrame, topic: str, keep: tuple[str | Column, ...] = ()) -> DataFrame:
+    """Decoded fields of ``topic``'s records, after the ``keep`` columns.
+
+    Each value is parsed in a step of its own, so that fields share the work.
+    """
     text = value_text()
-    parsed = F.from_json(text, MESSAGE_SCHEMAS[topic], {"mode": "PERMISSIVE"})
-    members = F.try_parse_json(text)
+    parsed = of_topic(records, topic).select(
+        *keep,
+        text.alias("_text"),
+        one_json_object(text).alias("_valid"),
+        enclosed(text).alias("_members"),
+        F.from_json(text, MESSAGE_SCHEMAS[topic], {"mode": "PERMISSIVE"}).alias("_fields"),
+    )
 
     def field(name: str, is_text: bool) -> Column:
-        value = parsed.getField(name)
+        value = F.col(f"_fields.{name}")
         if not is_text:
-            return value.alias(name)
-        kind = F.schema_of_variant(F.try_variant_get(members, f"$.{name}", "variant"))
-        as_written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+            return F.when(F.col("_valid"), value).alias(name)
+        kind = F.schema_of_variant(F.try_variant_get("_members", f"$.v[0].{name}", "variant"))
+        as_written = F.regexp_extract("_text", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
         return (
-            F.when(kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT"), value)
-            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), as_written)
+            F.when(F.col("_valid") & kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT"), value)
+            .when(F.col("_valid") & (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")), as_written)
             .alias(name)
         )
 
     fields = [field(f.name, f.dataType.typeName() == "string") for f in MESSAGE_SCHEMAS[topic].fields]
-    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMAS[topic].fields])
-    return F.when(one_json_object(text), F.struct(*fields)).otherwise(nothing)
-
-
-def of_topic(records: DataFrame, topic: str) -> DataFrame:
-    """Records of one topic."""
-    return records.filter(F.col("topic") == F.lit(topic))
-
-
-def decode_messages(records: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded fields of ``topic``'s records, after the ``keep`` record columns."""
-    names = [f.name for f in MESSAGE_SCHEMAS[topic].fields]
-    return of_topic(records, topic).select(*keep, decoded(records, topic).alias("d")).select(
-        *keep, *[F.col(f"d.{n}").alias(n) for n in names]
-    )
+    return parsed.select(*parsed.columns[: len(keep)], *fields)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -78,21 +77,14 @@ def decode_with_record_time(records: DataFrame) -> DataFrame:
 
 def decode_failure_counts(records: DataFrame) -> DataFrame:
     """Per (topic, UTC day of broker time): records, undecodable values, incomplete messages."""
-    parsed_object = one_json_object(value_text())
+    keep = ("topic", utc_date("timestamp").alias("day"), one_json_object(value_text()).alias("is_object"))
     per_topic = []
     for topic, schema in MESSAGE_SCHEMAS.items():
-        d = decoded(records, topic)
+        fields = decode_messages(records, topic, keep)
         any_null = F.lit(False)
         for field in schema.fields:
-            any_null = any_null | d.getField(field.name).isNull()
-        per_topic.append(
-            of_topic(records, topic).select(
-                "topic",
-                utc_date("timestamp").alias("day"),
-                parsed_object.alias("is_object"),
-                any_null.alias("has_null"),
-            )
-        )
+            any_null = any_null | F.col(field.name).isNull()
+        per_topic.append(fields.select("topic", "day", "is_object", any_null.alias("has_null")))
     rows = per_topic[0]
     for more in per_topic[1:]:
         rows = rows.unionByName(more)

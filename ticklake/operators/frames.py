@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions import json_decimal_text, one_json_object, trimmed, utc_date
+from ticklake.functions import enclosed, json_decimal_text, one_json_object, trimmed, utc_date
 
 FEED_TRADE = "trade"
 FEED_KLINE = "kline"
@@ -40,7 +40,7 @@ def _all(checks: list[Column]) -> Column:
 
 def unwrap(frames: DataFrame) -> DataFrame:
     """Frames plus ``parsed`` (one JSON object), and variant columns ``_stream`` and ``_data``."""
-    v = F.try_parse_json("frame")
+    v = F.try_variant_get(enclosed(F.col("frame")), "$.v[0]", "variant")
     obj = one_json_object(F.col("frame"))
     stream_v = F.variant_get(v, "$.stream", "variant")
     stream = F.when(obj, F.when(kind(stream_v) == "STRING", _as(stream_v, "string")).otherwise(F.lit("")))

@@ -251,6 +251,10 @@ def route_frames(spark: SparkSession, root: str) -> DataFrame:
     return frame_ops.route_frames(_tables(spark, root, "ws_frames"))
 
 
+def route_relay_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frame_ops.route_frames(_tables(spark, root, "relay_frames"))
+
+
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
     return frame_ops.normalize_trades(_routed(spark, root))
 

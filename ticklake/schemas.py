@@ -95,6 +95,7 @@ TABLES = {
     "lake_quotes": LAKE_QUOTES,
     "topic_records": TOPIC_RECORDS,
     "ws_frames": WS_FRAMES,
+    "relay_frames": WS_FRAMES,
     "subscriptions": SUBSCRIPTIONS,
     "bar_upserts": VERSIONED_TRADE_BARS,
 }

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Of members with one name in a JSON object, the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Partition values (symbols, dates) are read with the table schema,
     # never guessed from directory names.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
