@@ -36,16 +36,56 @@ def _shift(ts: str, micros: int) -> F.Column:
 def minute_returns(candle_bars: DataFrame) -> DataFrame:
     """Log return between a bar's close and the close exactly one minute earlier.
 
-    An equi-join on (symbol, time) against the bars shifted by one minute:
-    both sides shuffle on a key that includes time, so no symbol is
-    concentrated in one task.
+    Each close counts for its own minute and, as the previous close, for the
+    next one.  One aggregate keyed by (symbol, time) brings them together, so
+    the bars are read once and no symbol is concentrated in one task.
     """
-    cur = candle_bars.select("symbol", "time", "close").filter(F.col("close") > 0)
-    prev = candle_bars.filter(F.col("close") > 0).select(
-        "symbol", _shift("time", MINUTE_US).alias("time"), F.col("close").alias("prev_close")
+    none = F.lit(None).cast("double")
+    own = F.struct("time", "close", none.alias("prev_close"))
+    following = F.struct(_shift("time", MINUTE_US).alias("time"), none.alias("close"), F.col("close").alias("prev_close"))
+    return (
+        candle_bars.filter(F.col("close") > 0)
+        .select("symbol", F.inline(F.array(own, following)))
+        .groupBy("symbol", "time")
+        .agg(F.max("prev_close").alias("prev_close"), F.max("close").alias("close"))
+        .filter(F.col("prev_close").isNotNull() & F.col("close").isNotNull())
+        .withColumn("log_return", F.log(F.col("close") / F.col("prev_close")))
     )
-    return cur.join(prev, ["symbol", "time"]).select(
-        "symbol", "time", "prev_close", "close", F.log(F.col("close") / F.col("prev_close")).alias("log_return")
+
+
+def market_beta_daily(returns: DataFrame, min_minutes: int = 30, min_deviation: float = 1e-9) -> DataFrame:
+    """Per (UTC day, symbol): correlation and beta of its returns against the market.
+
+    The market return of a minute is the mean return of all other symbols in
+    it; minutes without one don't count.  It follows from one sum a minute, so
+    symbols are never paired.  A minute holds at most one row for each symbol.
+    Days with fewer than ``min_minutes`` minutes, or on which either side
+    stands still, are left out.
+    """
+    minute = Window.partitionBy("time")
+    others = F.count(F.lit(1)).over(minute) - 1
+    rows = returns.select(
+        "symbol", "time", "log_return", others.alias("others"),
+        F.try_divide(F.sum("log_return").over(minute) - F.col("log_return"), others).alias("market"),
+    ).filter(F.col("others") > 0)
+    return (
+        rows.groupBy(utc_date("time").alias("day"), "symbol")
+        .agg(
+            F.count(F.lit(1)).alias("minutes"),
+            F.stddev("log_return").alias("own_deviation"),
+            F.stddev("market").alias("market_deviation"),
+            F.covar_samp("log_return", "market").alias("covariance"),
+        )
+        .filter(
+            (F.col("minutes") >= min_minutes)
+            & (F.col("own_deviation") > min_deviation)
+            & (F.col("market_deviation") > min_deviation)
+        )
+        .select(
+            "day", "symbol", "minutes",
+            (F.col("covariance") / F.col("own_deviation") / F.col("market_deviation")).alias("correlation"),
+            (F.col("covariance") / F.col("market_deviation") / F.col("market_deviation")).alias("beta"),
+        )
     )
 
 
@@ -224,12 +264,13 @@ def trade_latency_stats(decoded_trades: DataFrame, late_ms: int = 60_000) -> Dat
 # Order-dependent scans, chunked.
 
 def late_trades_behind_watermark(decoded_trades: DataFrame, delay_us: int = MINUTE_US,
-                                 chunk_seconds: int = HOUR) -> DataFrame:
+                                 chunk_seconds: int = 10) -> DataFrame:
     """Records whose event time is earlier than (max event time of all earlier records) - delay.
 
     Records are ordered by (broker time, partition, offset) across all
     symbols.  The running maximum is taken within each broker-time chunk
-    by a window, and across chunks from one maximum per chunk.
+    by a window, and across chunks from one maximum per chunk.  Chunks are
+    short, since each one holds the records of all symbols.
     """
     rows = decoded_trades.withColumn("et", parse_event_time("event_time")).filter(
         F.col("symbol").isNotNull() & F.col("et").isNotNull()
@@ -367,26 +408,24 @@ def feed_coverage_daily(
 ) -> DataFrame:
     """Per configured symbol and UTC day in the data's date range: facts, candle bars and quotes.
 
-    The grid is built by exploding the date range for each configured
-    symbol; the date range itself is a one-row aggregate over the three
-    feeds.  Counts are per-(symbol, day) aggregates left-joined onto it.
+    The feeds are counted once; the small table of counts is checkpointed and
+    gives both the date range and the numbers.
     """
     names = subscriptions.filter(F.col("active") == F.lit(True)).select(
         F.upper(trimmed(F.col("symbol"))).alias("symbol")
     ).distinct()
-    trades = facts.groupBy("symbol", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("trades"))
-    candles = candle_bars.groupBy("symbol", utc_date("time").alias("day")).agg(F.count(F.lit(1)).alias("candles"))
-    quote_counts = quotes.groupBy("symbol", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("quotes"))
-    days = trades.select("day").unionByName(candles.select("day")).unionByName(quote_counts.select("day"))
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds["lo"] is None:
-        grid = names.select("symbol", F.lit(None).cast("date").alias("day")).limit(0)
-    else:
-        grid = names.select("symbol", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day"))
-    out = grid
-    for counts, col in ((trades, "trades"), (candles, "candles"), (quote_counts, "quotes")):
-        out = out.join(counts, ["symbol", "day"], "left").withColumn(col, F.coalesce(F.col(col), F.lit(0)).cast("bigint"))
-    return out.select("symbol", "day", "trades", "candles", "quotes")
+    feeds = {"trades": (facts, "event_time"), "candles": (candle_bars, "time"), "quotes": (quotes, "event_time")}
+    rows = None
+    for feed, (df, time_col) in feeds.items():
+        own = df.select("symbol", utc_date(time_col).alias("day"), F.lit(feed).alias("feed"))
+        rows = own if rows is None else rows.unionByName(own)
+    counts = rows.groupBy("symbol", "day").agg(*[F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds]).checkpoint()
+    bounds = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    days = F.sequence(F.lit(bounds["lo"]).cast("date"), F.lit(bounds["hi"]).cast("date"))
+    grid = names.select("symbol", F.explode(days).alias("day"))
+    return grid.join(counts, ["symbol", "day"], "left").select(
+        "symbol", "day", *[F.coalesce(feed, F.lit(0)).cast("bigint").alias(feed) for feed in feeds]
+    )
 
 
 # Reference statements (DuckDB).
@@ -414,6 +453,17 @@ REALIZED_VOLATILITY_DAILY_SQL = with_ctes(_CANDLES, _RETURNS, final="""
 SELECT symbol, CAST(time AS DATE) AS day, count(*) AS returns, sqrt(sum(log_return * log_return)) AS realized_vol
 FROM returns GROUP BY 1, 2
 """)
+MARKET_BETA_DAILY_SQL = with_ctes(
+    ("candles", OHLCV_BARS_SQL.replace("lake_klines", "busy_klines")), _RETURNS,
+    ("market", """
+SELECT a.symbol, a.time, a.log_return, avg(b.log_return) AS market
+FROM returns a JOIN returns b ON a.time = b.time AND a.symbol <> b.symbol GROUP BY ALL
+"""), final="""
+SELECT CAST(time AS DATE) AS day, symbol, count(*) AS minutes, corr(log_return, market) AS correlation,
+       covar_pop(log_return, market) / var_pop(market) AS beta
+FROM market GROUP BY 1, 2
+HAVING count(*) >= 30 AND stddev_samp(log_return) > 1e-9 AND stddev_samp(market) > 1e-9
+""")
 EWMA_CLOSE_SQL = "WITH RECURSIVE " + with_ctes(_CANDLES, ("numbered", """
 SELECT symbol, time, close, row_number() OVER (PARTITION BY symbol ORDER BY time) AS rn FROM candles
 """), ("r", """

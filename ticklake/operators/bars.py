@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import bucket_start
 from ticklake.sqltext import with_ctes
-from ticklake.operators.trades import FACTS_FROM_TYPED_SQL, TYPED_TRADES_SQL
+from ticklake.operators.trades import FACT_COLUMNS, FACTS_FROM_TYPED_SQL, TYPED_TRADES_SQL
 
 BAR_COLUMNS = ["symbol", "time", "volume", "vwap", "trade_count", "buy_volume", "sell_volume"]
 MINUTE = 60
@@ -83,6 +83,42 @@ def ohlcv_from_trades(facts: DataFrame, width_seconds: int = MINUTE) -> DataFram
     )
 
 
+def bar_changes(facts: DataFrame, incoming: DataFrame, width_seconds: int = MINUTE) -> DataFrame:
+    """Bars whose facts differ once ``incoming`` facts merge into ``facts``.
+
+    ``change`` is ``added``, ``changed`` or ``removed``; a removed bar has
+    ``trade_count`` 0 and no other values.  An earlier copy of a known trade
+    can move it to another bar, and then both are listed.  Only the facts of
+    the affected bars are aggregated again.
+    """
+    values = F.struct("event_time", "price", "quantity", "side")
+    differing = (
+        incoming.select("symbol", "trade_id", values.alias("new"))
+        .join(facts.select("symbol", "trade_id", values.alias("old")), ["symbol", "trade_id"], "left")
+        .withColumn("now", F.least("old", "new"))
+        .filter(~F.col("old").eqNullSafe(F.col("now")))
+        .checkpoint()
+    )
+    times = F.array(*[bucket_start(F.col(f"{side}.event_time"), width_seconds) for side in ("old", "now")])
+    affected = differing.select("symbol", F.explode(times).alias("time")).filter("time IS NOT NULL").distinct()
+    before = facts.withColumn("time", bucket_start("event_time", width_seconds)).join(affected, ["symbol", "time"], "left_semi")
+    after = (
+        before.join(differing, ["symbol", "trade_id"], "left_anti")
+        .select(*FACT_COLUMNS)
+        .unionByName(differing.select("symbol", "trade_id", "now.*"))
+    )
+    held = before.select("symbol", "time").distinct().withColumn("held", F.lit(True))
+    change = F.when(F.col("trade_count").isNull(), "removed").when(F.col("held").isNull(), "added").otherwise("changed")
+    return (
+        affected.join(trade_bars(after, width_seconds), ["symbol", "time"], "left")
+        .join(held, ["symbol", "time"], "left")
+        .select(
+            "symbol", "time", change.alias("change"), "volume", "vwap",
+            F.coalesce("trade_count", F.lit(0)).cast("bigint").alias("trade_count"), "buy_volume", "sell_volume",
+        )
+    )
+
+
 def rolling_vwap(facts: DataFrame, window_minutes: int = 15) -> DataFrame:
     """Trailing VWAP over ``window_minutes`` one-minute buckets, at each bar.
 

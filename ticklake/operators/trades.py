@@ -104,7 +104,7 @@ REJECT_REASONS = (
 )
 
 
-def reject_reason(lake_trades: DataFrame) -> Column:
+def reject_reason() -> Column:
     """The first rule a stored trade breaks, or null when it passes."""
     return (
         F.when(F.col("symbol").isNull(), "null_symbol")
@@ -116,21 +116,6 @@ def reject_reason(lake_trades: DataFrame) -> Column:
     )
 
 
-def tag_lake_trades(lake_trades: DataFrame) -> DataFrame:
-    """Stored trades with their ``reason`` column (null for valid rows)."""
-    return lake_trades.select(*LAKE_TRADE_COLUMNS, reject_reason(lake_trades).alias("reason"))
-
-
-def quarantined_trades(lake_trades: DataFrame) -> DataFrame:
-    """Stored trades that break a fact rule, with the first reason."""
-    return tag_lake_trades(lake_trades).filter(F.col("reason").isNotNull())
-
-
-def valid_trades(lake_trades: DataFrame) -> DataFrame:
-    """Stored trades that pass every fact rule, unchanged."""
-    return tag_lake_trades(lake_trades).filter(F.col("reason").isNull()).drop("reason")
-
-
 # Reference statements (DuckDB) over the stored tables.
 
 TYPED_TRADES_SQL = r"""
@@ -168,7 +153,7 @@ FROM typed
 """,
 )
 
-VALIDATE_LAKE_TRADES_SQL = with_ctes(
+CHECKED_LAKE_TRADES_SQL = with_ctes(
     ("typed", r"""
 SELECT *,
        CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}')
@@ -177,13 +162,14 @@ SELECT *,
 FROM lake_trades
 """),
     final="""
-SELECT event_time, symbol, side, price, quantity, trade_id, reason FROM (
-  SELECT *, CASE WHEN symbol IS NULL THEN 'null_symbol'
+SELECT event_time, symbol, side, price, quantity, trade_id,
+            CASE WHEN symbol IS NULL THEN 'null_symbol'
                  WHEN ts IS NULL THEN 'bad_event_time'
                  WHEN tid IS NULL THEN 'bad_trade_id'
                  WHEN price IS NULL THEN 'null_price'
                  WHEN quantity IS NULL THEN 'null_quantity'
                  WHEN side IS NULL THEN 'null_side' END AS reason
-  FROM typed) WHERE reason IS NOT NULL
+FROM typed
 """,
 )
+VALIDATE_LAKE_TRADES_SQL = f"SELECT * FROM ({CHECKED_LAKE_TRADES_SQL}) WHERE reason IS NOT NULL"

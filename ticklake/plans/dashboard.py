@@ -199,6 +199,14 @@ def data_freshness(facts: DataFrame) -> DataFrame:
 
 
 
+def combined_bars(trade_bars: DataFrame, candle_bars: DataFrame, spread_bars: DataFrame) -> DataFrame:
+    """One row per (symbol, time) that any of the three bar tables holds; null where a table lacks it."""
+    candles = candle_bars.select("symbol", "time", "open", "high", "low", "close", F.col("volume").alias("candle_volume"))
+    trades = trade_bars.select("symbol", "time", "vwap", "trade_count", "buy_volume", "sell_volume")
+    spreads = spread_bars.select("symbol", "time", "avg_spread")
+    return candles.join(trades, ["symbol", "time"], "full").join(spreads, ["symbol", "time"], "full")
+
+
 # Reference statements (DuckDB) for the standing selection.
 
 _SEL = "symbol IN ('VAPOFUSDT', 'BYMOUSDT') AND {t} >= TIMESTAMP '2024-03-05 00:00:00' AND {t} <= TIMESTAMP '2024-03-05 06:00:00'"

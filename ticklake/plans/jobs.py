@@ -20,6 +20,7 @@ from ticklake.operators import bars as bar_ops
 from ticklake.operators import candles as candle_ops
 from ticklake.operators import decode as decode_ops
 from ticklake.operators import frames as frame_ops
+from ticklake.operators import quarantine
 from ticklake.operators import quotes as quote_ops
 from ticklake.operators import tables as table_ops
 from ticklake.operators import trades as trade_ops
@@ -77,8 +78,29 @@ def fact_trades(spark: SparkSession, root: str) -> DataFrame:
     return lake_facts(spark, root)
 
 
+def _checked_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Feeds written with the reason of each failing row, read back."""
+    rules = {
+        "trades": ("lake_trades", trade_ops.reject_reason()),
+        "klines": ("lake_klines", quarantine.candle_reject_reason()),
+        "quotes": ("lake_quotes", quarantine.quote_reject_reason()),
+    }
+    work = _session.fresh_work_dir(spark, "quarantine")
+    return {
+        feed: quarantine.split_feed(_tables(spark, root, rules[feed][0]), rules[feed][1], f"{work}/{feed}") for feed in feeds
+    }
+
+
 def validate_lake_trades(spark: SparkSession, root: str) -> DataFrame:
-    return trade_ops.quarantined_trades(_tables(spark, root, "lake_trades"))
+    """Stored trades that can't become facts, set aside with their reason."""
+    return quarantine.set_aside(_checked_feeds(spark, root, ("trades",))["trades"])
+
+
+def quarantine_lake_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Set failing rows of all three feeds aside, and count rows per feed and reason."""
+    counts = [quarantine.reason_counts(rows, feed) for feed, rows in
+              _checked_feeds(spark, root, ("trades", "klines", "quotes")).items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def closed_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +353,7 @@ def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
 def _stored_bars(spark: SparkSession, root: str) -> str:
     """The versioned bar table, stored partitioned by date and symbol in a new catalog table."""
     table = table_ops.unique_table(_work_db(spark), "bar_upserts")
-    rows = table_ops.with_partition_date(_tables(spark, root, "bar_upserts"), "time")
+    rows = table_ops.with_partitions(_tables(spark, root, "bar_upserts"), "time")
     table_ops.create_table(rows, table, ["time", "_version"])
     return table
 
@@ -371,7 +393,7 @@ def daily_table_maintenance(
 def serving_table_write(spark: SparkSession, root: str) -> DataFrame:
     """Facts stored partitioned by date and symbol, each file ordered by the key, read back."""
     table = table_ops.unique_table(_work_db(spark), "fact_trades")
-    table_ops.create_table(table_ops.with_partition_date(lake_facts(spark, root), "event_time"), table,
+    table_ops.create_table(table_ops.with_partitions(lake_facts(spark, root), "event_time"), table,
                            ["event_time", "trade_id"])
     return spark.table(table).select(*trade_ops.FACT_COLUMNS, "date")
 
@@ -385,13 +407,47 @@ def _topic_trades(spark: SparkSession, root: str) -> DataFrame:
 def merge_trades_into_facts(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the broker's new trades into the fact table built from the lake."""
     table = table_ops.unique_table(_work_db(spark), "fact_trades")
-    table_ops.create_table(table_ops.with_partition_date(lake_facts(spark, root), "event_time"), table,
+    table_ops.create_table(table_ops.with_partitions(lake_facts(spark, root), "event_time"), table,
                            ["event_time", "trade_id"])
     new_facts = trade_ops.fact_trades(_topic_trades(spark, root))
     table_ops.upsert(spark, table, new_facts, ("symbol", "trade_id"), "event_time", table_ops.earliest_fact)
     return spark.table(table).select(*trade_ops.FACT_COLUMNS)
 
 
+def refresh_changed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored one-minute bars up to date with the broker's new trades, and list what changed.
+
+    Added and changed bars are upserted, removed ones deleted; all other
+    bars stay as they were.
+    """
+    facts = lake_facts(spark, root).checkpoint()
+    table = table_ops.unique_table(_work_db(spark), "agg_trade_1m")
+    table_ops.create_table(table_ops.with_partitions(bar_ops.trade_bars(facts), "time"), table, ["time"])
+    changes = bar_ops.bar_changes(facts, trade_ops.fact_trades(_topic_trades(spark, root))).checkpoint()
+    removed = F.col("change") == "removed"
+    table_ops.upsert(spark, table, changes.filter(~removed).drop("change"), ("symbol", "time"), "time",
+                     removed=changes.filter(removed))
+    return changes
+
+
+PANEL_START, PANEL_END = dt.datetime(2024, 3, 5, tzinfo=UTC), dt.datetime(2024, 3, 6, tzinfo=UTC)
+
+
+def panels_from_stored_tables(
+    spark: SparkSession, root: str, start: dt.datetime = PANEL_START, end: dt.datetime = PANEL_END,
+    symbols: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Store the three one-minute tables, then answer a selection from the partitions it touches."""
+    database = _work_db(spark)
+    stored = []
+    for name, rows in (("agg_trade_1m", lake_trade_bars(spark, root)), ("agg_ohlcv_1m", lake_candle_bars(spark, root)),
+                       ("agg_spread_1m", lake_spread_bars(spark, root))):
+        table = table_ops.unique_table(database, name)
+        table_ops.create_table(table_ops.with_partitions(rows, "time"), table, ["time"])
+        stored.append(spark.table(table).filter(table_ops.partition_filter(start, end, "time", symbols)))
+    return panels.combined_bars(*stored)
+
+
 BACKFILL_CUTOFF = dt.datetime(2024, 3, 7, 12, 0, 30, tzinfo=UTC)
 
 
@@ -441,6 +497,44 @@ FROM ({decode_ops.DECODE_RECORDS_SQL})
 )
 
 
+REFRESH_CHANGED_BARS_SQL = with_ctes(
+    ("old_facts", trade_ops.FACT_TRADES_SQL),
+    ("facts", MERGE_TRADES_INTO_FACTS_SQL),
+    ("bars", bar_ops.trade_bars_sql("minute")),
+    ("held", "SELECT DISTINCT symbol, date_trunc('minute', event_time) AS time FROM old_facts"),
+    ("affected", """
+SELECT DISTINCT symbol, date_trunc('minute', event_time) AS time
+FROM ((FROM old_facts EXCEPT FROM facts) UNION ALL (FROM facts EXCEPT FROM old_facts))
+"""),
+    final="""
+SELECT a.symbol, a.time,
+       CASE WHEN b.time IS NULL THEN 'removed' WHEN h.time IS NULL THEN 'added' ELSE 'changed' END AS change,
+       b.volume, b.vwap, coalesce(b.trade_count, 0) AS trade_count, b.buy_volume, b.sell_volume
+FROM affected a LEFT JOIN bars b USING (symbol, time) LEFT JOIN held h USING (symbol, time)
+""",
+)
+PANELS_FROM_STORED_TABLES_SQL = f"""
+SELECT symbol, time, c.open, c.high, c.low, c.close, c.volume AS candle_volume,
+       t.vwap, t.trade_count, t.buy_volume, t.sell_volume, s.avg_spread
+FROM ({candle_ops.OHLCV_BARS_SQL}) c FULL JOIN ({bar_ops.TRADE_BARS_SQL}) t USING (symbol, time)
+FULL JOIN ({quote_ops.SPREAD_BARS_SQL}) s USING (symbol, time)
+WHERE time BETWEEN TIMESTAMP '2024-03-05 00:00:00' AND TIMESTAMP '2024-03-06 00:00:00'
+"""
+QUARANTINE_LAKE_FEEDS_SQL = f"""
+SELECT 'trades' AS feed, reason, count(*) AS row_count FROM ({trade_ops.CHECKED_LAKE_TRADES_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'klines', CASE WHEN symbol IS NULL THEN 'null_symbol'
+    WHEN NOT coalesce(regexp_full_match(open_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                      AND try_strptime(open_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'bad_open_time'
+    WHEN interval IS NULL THEN 'null_interval' WHEN is_closed IS NULL THEN 'null_is_closed'
+    WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price'
+    WHEN volume IS NULL THEN 'null_volume' END AS reason, count(*) FROM lake_klines GROUP BY ALL
+UNION ALL
+SELECT 'quotes', CASE WHEN symbol IS NULL THEN 'null_symbol'
+    WHEN bid_price IS NULL OR ask_price IS NULL THEN 'null_price' END AS reason, count(*) FROM lake_quotes GROUP BY ALL
+"""
+
+
 # Analytics.
 
 def _topic_trade_records(spark: SparkSession, root: str) -> DataFrame:
@@ -461,6 +555,12 @@ def realized_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.realized_volatility_daily(_returns(spark, root))
 
 
+def market_beta_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each symbol followed the market on each day of the busy sessions."""
+    bars = candle_ops.ohlcv_bars(_tables(spark, root, "busy_klines"))
+    return analytics.market_beta_daily(analytics.minute_returns(bars))
+
+
 def ewma_close(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     return analytics.ewma_close(lake_candle_bars(spark, root), alpha)
 

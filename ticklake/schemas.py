@@ -92,6 +92,7 @@ VERSIONED_TRADE_BARS = columns(
 TABLES = {
     "lake_trades": LAKE_TRADES,
     "lake_klines": LAKE_KLINES,
+    "busy_klines": LAKE_KLINES,
     "lake_quotes": LAKE_QUOTES,
     "topic_records": TOPIC_RECORDS,
     "ws_frames": WS_FRAMES,

@@ -9,7 +9,7 @@ exactly the partitions it wrote the first time instead of adding rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -18,6 +18,16 @@ from ticklake.functions import parse_event_time, utc_date
 
 BATCH_COLUMN = "batch_id"
 
+#: Partition column that stands for the symbol.  An empty partition value is
+#: read back as null, so the symbol itself stays in the files.
+SYMBOL_PART = "symbol_part"
+SYMBOL_PREFIX = "s-"
+
+
+def symbol_part(symbol: Column | str) -> Column:
+    """Partition value of a symbol: never empty, null for null."""
+    return F.concat(F.lit(SYMBOL_PREFIX), symbol)
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``root``."""
@@ -39,13 +49,18 @@ def with_trade_date(lake_trades: DataFrame) -> DataFrame:
     return lake_trades.withColumn("date", utc_date(parse_event_time("event_time")))
 
 
-PARTITION_TYPES = {"date": DateType(), "symbol": StringType(), "topic": StringType()}
+PARTITION_TYPES = {"date": DateType(), SYMBOL_PART: StringType(), "topic": StringType()}
+
+
+def _folders(partition_by: tuple[str, ...]) -> list[str]:
+    return [SYMBOL_PART if c == "symbol" else c for c in partition_by]
 
 
 def partitioned_schema(schema: StructType, partition_by: tuple[str, ...] = ("date", "symbol")) -> StructType:
     """``schema`` plus the partition columns, for reading a partitioned feed back."""
-    fields = [f for f in schema.fields if f.name not in partition_by]
-    parts = [StructField(c, PARTITION_TYPES[c], True) for c in partition_by]
+    folders = _folders(partition_by)
+    fields = [f for f in schema.fields if f.name not in folders]
+    parts = [StructField(c, PARTITION_TYPES[c], True) for c in folders]
     return StructType(fields + parts + [StructField(BATCH_COLUMN, LongType(), True)])
 
 
@@ -53,18 +68,21 @@ def append_lake_batch(batch: DataFrame, path: str, batch_id: int,
                       partition_by: tuple[str, ...] = ("date", "symbol")) -> None:
     """Append one micro-batch (with a ``date`` column) to the lake at ``path``.
 
-    Rows land in ``date=/symbol=/batch_id=`` partitions.  Writing the same
+    Rows land in ``date=/symbol_part=/batch_id=`` partitions.  Writing the same
     batch id again replaces that batch's partitions, so a retried batch
     adds nothing.  Files are clustered by partition before writing, so a
     batch writes one file per partition rather than one per task and
     partition.
     """
+    folders = _folders(partition_by)
+    if SYMBOL_PART in folders:
+        batch = batch.withColumn(SYMBOL_PART, symbol_part("symbol"))
     (
         batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        .hint("rebalance", *partition_by)
+        .hint("rebalance", *folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COLUMN)
+        .partitionBy(*folders, BATCH_COLUMN)
         .parquet(path)
     )
 
@@ -72,4 +90,4 @@ def append_lake_batch(batch: DataFrame, path: str, batch_id: int,
 def read_lake(spark: SparkSession, path: str, schema: StructType,
               partition_by: tuple[str, ...] = ("date", "symbol")) -> DataFrame:
     """Read a partitioned feed back, without the batch id."""
-    return spark.read.schema(partitioned_schema(schema, partition_by)).parquet(path).drop(BATCH_COLUMN)
+    return spark.read.schema(partitioned_schema(schema, partition_by)).parquet(path).drop(BATCH_COLUMN, SYMBOL_PART)
