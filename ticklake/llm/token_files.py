@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -138,7 +140,7 @@ class WordEncoder:
     not cut.
     """
 
-    MAX_WORDS, MAX_LENGTH = 600_000, 40
+    MAX_WORDS, MAX_LENGTH = 1_500_000, 40
     _single = re.compile(r"(?<=\S) (?=\S)")
     _double = re.compile(r"\s\s")
 
@@ -162,7 +164,7 @@ class WordEncoder:
         new = [w for w in words if w not in self.words]
         if new:
             ids = self._encode([" " + " ".join(new)])[0]
-            ends = np.cumsum([len(w.encode()) + 1 for w in new])
+            ends = np.cumsum(pc.binary_length(pa.array(new, pa.large_string())).to_numpy() + 1)
             cuts = 4 * np.concatenate(([0], np.searchsorted(np.cumsum(self.length[ids]), ends) + 1))
             data = ids.tobytes()
             self.words.update(zip(new, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
@@ -185,7 +187,7 @@ class WordEncoder:
         bounds = lists.offsets.to_numpy()
         words = lists.values.dictionary_encode()
         # The first word of a text has no space in front and is an entry of its own.
-        entries = self._known(words.dictionary.to_pylist()) + [ids.tobytes() for ids in self._encode(firsts)]
+        entries = self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist()) + [ids.tobytes() for ids in self._encode(firsts)]
         index = words.indices.to_numpy().astype(np.int64)
         index[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))
         sizes = np.array([len(e) // 4 for e in entries])
@@ -196,6 +198,12 @@ class WordEncoder:
         return np.split(out, ends[bounds[1:-1] - 1])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str, run: str) -> WordEncoder:
+    """The encoder of one run in this Python process: its tasks share the words they know, and other runs start anew."""
+    return WordEncoder(model)
+
+
 def _pack(ids: np.ndarray) -> bytes:
     """Compressed ids, with their low bytes together, then the next ones."""
     planes = ids.view(np.uint8).reshape(-1, 4).T
@@ -211,10 +219,10 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """(doc_id, packed): the ids of every text, with ``end`` appended."""
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    last = np.array([end], dtype="<u4")
+    last, run = np.array([end], dtype="<u4"), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, texts, held = WordEncoder(model.value), [], [], 0
+        encoder, ids, texts, held = word_encoder(model.value, run), [], [], 0
 
         def packed() -> pa.RecordBatch:
             own = [_pack(np.append(i, last)) for i in encoder.encode(texts)]
