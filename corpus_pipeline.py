@@ -15,10 +15,15 @@ from ticklake.llm import decontaminate, mixing, quality, sharding, simhash, stag
 SHARDS = 8
 
 
+def _whole(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns an operator needs, beside the whole row: no name it adds can clash with the row's own."""
+    return docs.select(F.struct("*").alias("whole_row"), *needed)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the fixed limits or the learned rules reject."""
     labels = staging.prepare(spark).read.parquet(f"{tables_dir}/labels.parquet")
-    return quality.judge(docs, labels).where("kept").select(*docs.columns)
+    return quality.judge(_whole(docs, "doc_id", "text"), labels).where("kept").select("whole_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,15 +41,16 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents so that sources meet their target weights; a document taken twice is there twice."""
     staging.prepare(spark)
-    mixed = mixing.mix(docs, staging.word_count(F.col("text")), mixing.cycling_weights(docs)).where("mix_copies > 0")
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))
-    return mixed.withColumn("_copy", copies).select(*docs.columns)
+    rows = _whole(docs, "doc_id", "text", "source")
+    mixed = mixing.mix(rows, staging.word_count(F.col("text")), mixing.cycling_weights(docs))
+    return mixed.select(F.explode(F.array_repeat("whole_row", F.col("mix_copies"))).alias("whole_row")).select("whole_row.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Shuffle all documents into shards of equal row counts; adds shard and slot."""
     staging.prepare(spark)
-    return sharding.shard(docs, SHARDS)
+    rows = _whole(docs.drop("shard", "slot"), "doc_id")
+    return sharding.shard(rows, SHARDS).select("whole_row.*", "shard", "slot")
 
 
 STAGES = [

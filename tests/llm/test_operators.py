@@ -11,6 +11,7 @@ import random
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -80,9 +81,11 @@ def test_coder_starts_at_marks():
 
 
 def test_shards_are_even_and_gapless(spark, docs):
-    rows = table(spark, [*docs, *docs[:5], (None, None, None)], SCHEMA).withColumn("slot", F.lit("own"))
+    rows = table(spark, [*docs, *docs[:5], (None, None, None)], SCHEMA)
+    rows = rows.withColumns({name: F.lit("own") for name in ("slot", "part", "ends", "of", "block", "start")})
     slots = {}
     for r in sharding.shard(rows, 7).collect():
+        assert r["part"] == r["start"] == "own"
         slots.setdefault(r["shard"], []).append(r["slot"])
     assert len(slots) == 7 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
@@ -112,8 +115,11 @@ def test_near_copies_form_groups(spark, docs):
     want = plain.groups(marks)
     for r in simhash.near_duplicates(table(spark, docs)).collect():
         assert (r["bits"] % (1 << 64), r["component_id"]) == (marks[r["doc_id"]], want[r["doc_id"]])
-    kept = simhash.keep_one(table(spark, [*docs, (None, "one", None)]))
-    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(want.values()))
+    more = [docs[want[5]], (None, "one", None), (None, "no other text has these words", "s"), (0, "nor these few words", "s")]
+    kept = simhash.keep_one(table(spark, [*docs, *more]).withColumn("row", F.lit("own"))).collect()
+    own = [r["doc_id"] for r in kept if (r["doc_id"], r["text"], r["source"]) not in more[2:]]
+    assert sorted(own) == sorted(set(want.values())) and len(kept) == len(own) + 2
+    assert simhash.keep_one(table(spark, [])).count() == 0
 
 
 def test_large_buckets_lose_no_link():
@@ -200,6 +206,21 @@ def test_quality_measures_and_rules(spark, docs):
         assert r["base_failed"] == (n[0] < 10 or 100 * n[4] > 20 * n[0]) and r["kept"] == (not r["base_failed"])
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
+    names = ("kept", "n_words", "mix_copies", "full", "row", "shard", "_doc", "threshold", "component_id")
+    rows = table(spark, [*docs, *docs[:3], (None, None, None)]).withColumns({name: F.lit("own") for name in names})
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(0, 1), (None, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, [(0, docs[0][1]), (1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, rows, str(tmp_path))
+        assert result.columns == rows.columns
+        assert {r["n_words"] for r in result.collect()} == {"own"}
+        assert stage(spark, rows.limit(0), str(tmp_path)).count() == 0
+    dealt = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert dealt and {r["kept"] for r in dealt} == {"own"} and {type(r["shard"]) for r in dealt} == {int}
+
+
 def test_learned_rules_hold_on_unseen_rows():
     rng = np.random.default_rng(2)
     values = {"symbols": rng.random(4000), "length": rng.random(4000)}

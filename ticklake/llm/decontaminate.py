@@ -190,5 +190,5 @@ def remove_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows that share an id go together; rows without an id stay only if none
     of them holds a passage.
     """
-    held = leaks(docs.select("doc_id", "text"), benchmark).select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_anti")
+    held = leaks(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
+    return docs.alias("docs").join(held.alias("held"), F.col("docs.doc_id").eqNullSafe(F.col("held.doc_id")), "left_anti")

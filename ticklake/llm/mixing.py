@@ -84,9 +84,10 @@ def mix(
 
     A null source is a source of its own.  Null ids are told apart by their
     texts; rows that repeat an id are taken together.  A source without a
-    weight takes nothing.  Empty tables give empty tables.
+    weight takes nothing.  Empty tables give empty tables.  Other columns stay,
+    save those of the names added.
     """
-    keyed = docs.withColumn("mix_size", size).withColumn(
+    keyed = docs.drop("mix_source_size", "mix_target", "mix_copies").withColumn("mix_size", size).withColumn(
         "mix_hash", F.xxhash64(F.lit(seed), row_key(F.col("doc_id"), F.col("text")))
     )
     keys = staged(keyed.select("source", "mix_size", "mix_hash"), "mix-keys")
@@ -121,8 +122,8 @@ def mix(
             F.col("source").alias("mix_of"),
             F.col("source_size").alias("mix_source_size"),
             F.col("target").alias("mix_target"),
-            "full",
-            F.coalesce(F.col("high") * (1 << BUCKET_BITS) + F.coalesce("low", F.lit(0)), F.lit(0)).alias("threshold"),
+            F.col("full").alias("mix_full"),
+            F.coalesce(F.col("high") * (1 << BUCKET_BITS) + F.coalesce("low", F.lit(0)), F.lit(0)).alias("mix_threshold"),
         ),
         "mix-thresholds",
     )
@@ -131,9 +132,9 @@ def mix(
         keyed.join(thresholds, F.col("source").eqNullSafe(F.col("mix_of")), "left")
         .withColumn(
             "mix_copies",
-            F.coalesce(F.col("full") + F.when(place < F.col("threshold"), 1).otherwise(0), F.lit(0)).cast("int"),
+            F.coalesce(F.col("mix_full") + F.when(place < F.col("mix_threshold"), 1).otherwise(0), F.lit(0)).cast("int"),
         )
-        .drop("mix_hash", "mix_of", "full", "threshold")
+        .drop("mix_hash", "mix_of", "mix_full", "mix_threshold")
     )
 
 

@@ -17,12 +17,11 @@ from __future__ import annotations
 import json
 import math
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.staging import row_key
-
 #: Rows of a partition, and of a block of a shard, that one task permutes.
 ROWS_PER_BLOCK = 100_000
 
@@ -81,57 +80,52 @@ def shard(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard) to every row.
 
     Shard sizes differ by one row at most.  Reruns over the same rows agree.
-    Rows are told apart by all their columns; equal rows are dealt like any
-    others.  Columns named ``shard`` or ``slot`` are replaced.  docs needs
-    ``doc_id`` and may have null ids and texts.
+    Rows without an id are told apart by all their columns; equal rows are
+    dealt like any others.  Columns named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    text = F.col("text") if "text" in docs.columns else F.lit(None)
     blocks = max(1, math.ceil(docs.count() / ROWS_PER_BLOCK))
-    key = row_key(F.col("doc_id"), text)
+    row = F.xxhash64(*docs.columns)
+    key = F.coalesce(F.col("doc_id").cast("long"), row)
     dealt = docs.withColumns(
         {
             "_part": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(blocks)).cast("int"),
             "_first": F.xxhash64(F.lit(seed + 1), key),
             "_second": F.xxhash64(F.lit(seed + 2), key),
-            "_row": F.xxhash64(*docs.columns),
+            "_row": row,
         }
     )
     counts = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}
     matrix = communication_matrix([counts.get(p, 0) for p in range(blocks)], shards, seed)
     ends = []
     for p, sent in enumerate(matrix):
-        done, row = 0, []
-        for n in sent:
-            done += n
-            row.append(done)
-        ends.append({"part": p, "ends": row})
+        ends.append({"_of": p, "_ends": list(accumulate(sent))})
     sends = spark.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(ends)), "array<struct<part:int,ends:array<bigint>>>"))
+        F.inline(F.from_json(F.lit(json.dumps(ends)), "array<struct<_of:int,_ends:array<bigint>>>"))
     )
 
     place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", "_row"))
     sent = (
         dealt.withColumn("_place", place)
-        .join(sends, F.col("_part") == F.col("part"))
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("_place"))))
+        .join(sends, F.col("_part") == F.col("_of"))
+        .withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_place"))))
         .withColumn("_block", F.pmod(F.shiftrightunsigned("_second", 40), F.lit(blocks)).cast("int"))
-        .drop("part", "ends", "_place", "_part", "_first")
+        .drop("_of", "_ends", "_place", "_part", "_first")
     )
     starts = (
         sent.groupBy("shard", "_block")
         .count()
         .select(
-            F.col("shard").alias("of"),
-            F.col("_block").alias("block"),
-            (F.sum("count").over(Window.partitionBy("shard").orderBy("_block")) - F.col("count")).alias("start"),
+            F.col("shard").alias("_to"),
+            F.col("_block").alias("_in"),
+            (F.sum("count").over(Window.partitionBy("shard").orderBy("_block")) - F.col("count")).alias("_start"),
         )
     )
     within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_second", "_row")) - 1
     return (
         sent.withColumn("slot", within)
-        .join(starts, (F.col("shard") == F.col("of")) & (F.col("_block") == F.col("block")))
-        .withColumn("slot", (F.col("slot") + F.col("start")).cast("long"))
-        .drop("of", "block", "start", "_block", "_second", "_row")
+        .join(starts, (F.col("shard") == F.col("_to")) & (F.col("_block") == F.col("_in")))
+        .withColumn("slot", (F.col("slot") + F.col("_start")).cast("long"))
+        .drop("_to", "_in", "_start", "_block", "_second", "_row")
     )

@@ -54,14 +54,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every document as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int, *others: str) -> DataFrame:
+    """(doc_id, bits): the fingerprint of every document as a signed long; other columns may follow."""
 
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", bits("text").alias("bits"), *others)
 
 
 def near(planes: np.ndarray, pivot: int, distance: int) -> np.ndarray:
@@ -119,14 +119,14 @@ def link_bucket(bits: np.ndarray, distance: int) -> list[tuple[int, int]]:
 
 
 def _links(distance: int):
-    """Compares the buckets of a partition; rows are (bucket, bits, doc), sorted by bucket."""
+    """Compares the buckets of a partition; rows are (bucket, bits), sorted by bucket."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns) for batch in batches]
         if not columns:
             return
-        bucket, bits, doc = (np.concatenate(c) for c in zip(*columns, strict=True))
-        bits = bits.view(np.uint64)
+        bucket, node = (np.concatenate(c) for c in zip(*columns, strict=True))
+        bits = node.view(np.uint64)
         first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         sizes = np.diff(np.append(first, len(bucket)))
         left, right = [], []
@@ -135,30 +135,24 @@ def _links(distance: int):
             same = small[step:] & (bucket[step:] == bucket[:-step])
             at = np.flatnonzero(same)
             at = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= distance]
-            left.append(doc[at])
-            right.append(doc[at + step])
+            left.append(node[at])
+            right.append(node[at + step])
         for k in np.flatnonzero(sizes > SMALL_BUCKET):
             own = slice(first[k], first[k] + sizes[k])
             pairs = np.array(link_bucket(bits[own], distance), dtype=np.int64).reshape(-1, 2)
-            left.append(doc[own][pairs[:, 0]])
-            right.append(doc[own][pairs[:, 1]])
+            left.append(node[own][pairs[:, 0]])
+            right.append(node[own][pairs[:, 1]])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["a", "b"])
 
     return compare
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """(doc_id, bits, component_id): every document's fingerprint and group.
+def link_groups(marks: DataFrame, distance: int) -> DataFrame:
+    """(of, root, component_id) for every fingerprint ``of`` in marks (doc_id, bits, ...).
 
-    Fingerprints within ``distance`` bits are linked; component_id is the
-    smallest doc_id that links reach, the document itself included.  Null and
-    empty texts have fingerprint 0 and are linked like any others.  Rows
-    that repeat an id count as documents of one name.  A row without an id
-    belongs to the group of its fingerprint; where no row of that fingerprint
-    has an id, component_id is null.  An empty table gives an empty table.
+    root names the group by one of its fingerprints, component_id by its smallest doc_id.
     """
-    marks = staged(fingerprints(docs, shingle), "fingerprints")
-    # Equal fingerprints are one node, named by its smallest document.
+    # Equal fingerprints are one node, however many documents have them.
     nodes = staged(marks.groupBy("bits").agg(F.min("doc_id").alias("doc")), "fingerprint-nodes")
     blocks = distance + SHARED_BLOCKS
     edges = [round(64 * k / blocks) for k in range(blocks + 1)]
@@ -172,25 +166,50 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         for n, chosen in enumerate(combinations(range(blocks), SHARED_BLOCKS))
     ]
     links = (
-        nodes.where("doc is not null")
-        .select(F.explode(F.array(*keys)).alias("bucket"), "bits", "doc")
+        nodes.select(F.explode(F.array(*keys)).alias("bucket"), "bits")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_links(distance), "a long, b long")
     )
-    groups = connected_components(links)
-    named = nodes.join(groups, F.col("doc") == F.col("node"), "left").select(
-        F.col("bits").alias("of"), F.coalesce("root", "doc").alias("component_id")
-    )
-    return marks.join(named, F.col("bits") == F.col("of")).select("doc_id", "bits", "component_id")
+    rooted = nodes.join(connected_components(links), F.col("bits") == F.col("node"), "left")
+    rooted = staged(rooted.select(F.col("bits").alias("of"), F.coalesce("root", "bits").alias("root"), "doc"), "fingerprint-groups")
+    return rooted.drop("doc").join(rooted.groupBy("root").agg(F.min("doc").alias("component_id")), "root")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """(doc_id, bits, component_id): every document's fingerprint and group.
+
+    Fingerprints within ``distance`` bits are linked; component_id is the
+    smallest doc_id that links reach, the document itself included.  Null and
+    empty texts have fingerprint 0 and are linked like any others.  Rows are
+    judged by their own text, also where they share an id or have none; in a
+    group without any id, component_id is null.  An empty table gives an
+    empty table.
+    """
+    marks = staged(fingerprints(docs, shingle), "fingerprints")
+    return marks.join(link_groups(marks, distance), F.col("bits") == F.col("of")).select("doc_id", "bits", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """docs with one document of each group: that with the smallest id.
+    """docs with one row of each group: that with the smallest id.
 
-    Rows that share an id are one document and stay or go together.  Rows
-    without an id can't be told apart by name, and stay.
+    Rows without an id come after all others.  Of rows that repeat both id and
+    text, one stays.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, distance)
-    copies = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    marks = staged(fingerprints(docs.select("doc_id", "text", row.alias("row")), shingle, "row"), "fingerprints")
+    rows = marks.join(link_groups(marks, distance), F.col("bits") == F.col("of")).select("root", "doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.groupBy("root").agg(F.min(order)["row"].alias("first"))
+    times = rows.join(first, "root").groupBy("row").agg(
+        F.max(F.col("row") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("times")
+    )
+    changed = staged(times.where("not stays or times > 1"), "near-copies")
+    repeated = changed.where("stays")
+
+    same = F.xxhash64("docs.doc_id", "docs.text") == F.col("changed.row")
+    kept = docs.alias("docs").join(changed.alias("changed"), same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("one")
+    return kept.union(docs.alias("docs").join(repeated.alias("changed"), same, "left_semi").groupBy(row).agg(one).select("one.*"))
