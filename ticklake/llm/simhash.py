@@ -201,10 +201,8 @@ def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     rows = marks.join(link_groups(marks, distance), F.col("bits") == F.col("of")).select("root", "doc_id", "row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = rows.groupBy("root").agg(F.min(order)["row"].alias("first"))
-    times = rows.join(first, "root").groupBy("row").agg(
-        F.max(F.col("row") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("times")
-    )
-    changed = staged(times.where("not stays or times > 1"), "near-copies")
+    times = rows.groupBy("row").agg(F.count(F.lit(1)).alias("times")).join(first, F.col("row") == F.col("first"), "left")
+    changed = staged(times.withColumn("stays", F.col("first").isNotNull()).where("not stays or times > 1"), "near-copies")
     repeated = changed.where("stays")
 
     same = F.xxhash64("docs.doc_id", "docs.text") == F.col("changed.row")
