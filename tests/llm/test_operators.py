@@ -173,7 +173,8 @@ def test_credentials_link_their_parts(spark):
     # All keys here are made up for the test.
     identifier, secret = "AKIA" + "Q7" * 8, "wJalr/XUtn+FEMI" * 2 + "K7MDENGbPx"
     texts = [None, "", f"id {identifier} key {secret} at https://store.test/x", f"only {secret}", f"{identifier} " + "z " * 500 + secret,
-             'é Password: "abc" API_key=abcdef1 token=secret=abcdefg', "0123456789abcdef" * 2 + " 😀 " + "a" * 24, f"https://a.test {identifier}"]
+             'é Password: "abc" API_key=abcdef1 token=secret=abcdefg', "0123456789abcdef" * 2 + " 😀 " + "a" * 24, f"https://a.test {identifier}",
+             " ".join(f"{i:030x} é" for i in range(1500))]
     rows = [(i, t, None) for i, t in enumerate(texts)] + [(2, texts[2], None)]
     for r in credentials.scan(table(spark, rows)).select("doc_id", credentials.as_text(F.col("plain")).alias("p"), credentials.as_text(F.col("found")).alias("f")).collect():
         want = plain.plain_spans(texts[r["doc_id"]])

@@ -34,6 +34,9 @@ MIN_ASSIGNED = 6
 #: Parts of one credential start within so many characters of its access identifier.
 SCOPE = 400
 
+#: Matches whose spans are gathered together.
+PARTS_PER_BLOCK = 256
+
 SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -59,8 +62,23 @@ def spans(text: Column, kind: str) -> Column:
             F.when(part["value"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
         )
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add)
-    return F.when(text.rlike(pattern), walked["found"]).otherwise(none)
+    def begin(at: Column) -> Column:
+        return F.struct(at.alias("at"), none.alias("found"))
+
+    def walk(all_parts: Column) -> Column:
+        """Spans of all parts, gathered in blocks: adding to one long array would copy it for every span."""
+        firsts = F.sequence(F.lit(1), F.size(all_parts), F.lit(PARTS_PER_BLOCK))
+        blocks = F.aggregate(
+            firsts,
+            F.array(begin(F.lit(0).cast("long"))),
+            lambda done, first: F.concat(
+                done, F.array(F.aggregate(F.slice(all_parts, first, PARTS_PER_BLOCK), begin(F.element_at(done, -1)["at"]), add))
+            ),
+        )
+        return F.flatten(F.transform(blocks, lambda block: block["found"]))
+
+    # Within a one-element array, the parts are worked out once and not for every block.
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), walk)[0]).otherwise(none)
 
 
 def linked(weak: DataFrame, identifiers: DataFrame, scope: int = SCOPE) -> DataFrame:
