@@ -92,6 +92,18 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert sharding.shard(rows.limit(0), 3).count() == 0
 
 
+@pytest.mark.parametrize("block", [sharding.ROWS_PER_BLOCK, 150])
+def test_copies_of_a_row_spread_over_shards(spark, monkeypatch, block):
+    monkeypatch.setattr(sharding, "ROWS_PER_BLOCK", block)
+    rows = [(1, "copied", "s")] * 400 + [(1, f"same id {i}", "s") for i in range(398)] + [(1, None, "s"), (1, "s", None)]
+    dealt = sharding.shard(table(spark, rows), 4).collect()
+    assert Counter((r["doc_id"], r["text"], r["source"]) for r in dealt) == Counter(rows)
+    assert Counter(r["shard"] for r in dealt) == dict.fromkeys(range(4), 200)
+    copies = {(r["shard"], r["slot"]) for r in dealt if r["text"] == "copied"}
+    assert all(60 < n < 140 for n in Counter(s for s, _ in copies).values())
+    assert sum((s, i + 1) in copies for s, i in copies) < 280
+
+
 def test_hypergeometric_counts_follow_the_law():
     rng = random.Random(3)
     draws = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]

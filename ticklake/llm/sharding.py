@@ -76,24 +76,42 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
     return matrix
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(_row, _also, _copy, _own): every row as a struct, with two hashes of it and a number among its equals.
+
+    Equal rows are counted and written out again, so no task gathers them.
+    """
+    own = F.struct(*docs.columns)
+    # A hash passes over nulls; field names in the second one tell which fields hold the values.
+    rows = docs.groupBy(F.xxhash64(own).alias("_row"), F.xxhash64(F.to_json(own)).alias("_also")).agg(
+        F.count(F.lit(1)).alias("_times"), F.first(own).alias("_own")
+    )
+    if (rows.agg(F.max("_times")).first()[0] or 0) > ROWS_PER_BLOCK:
+        runs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1, F.lit(ROWS_PER_BLOCK).cast("long")))
+        rows = rows.withColumn("_from", runs).repartition("_row", "_also", "_from")
+    else:
+        rows = rows.withColumn("_from", F.lit(0).cast("long"))
+    last = F.least(F.col("_from") + ROWS_PER_BLOCK, "_times") - 1
+    return rows.select("_row", "_also", F.explode(F.sequence("_from", last)).alias("_copy"), "_own")
+
+
 def shard(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard) to every row.
 
     Shard sizes differ by one row at most.  Reruns over the same rows agree.
-    Rows without an id are told apart by all their columns; equal rows are
-    dealt like any others.  Columns named ``shard`` or ``slot`` are replaced.
+    Rows are told apart by all their columns and equal rows by a number, so
+    copies of a row are dealt independently of each other, as are rows that
+    share an id or have none.  Columns named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     blocks = max(1, math.ceil(docs.count() / ROWS_PER_BLOCK))
-    row = F.xxhash64(*docs.columns)
-    key = F.coalesce(F.col("doc_id").cast("long"), row)
-    dealt = docs.withColumns(
+    key = ("_row", "_also", "_copy")
+    dealt = _numbered(docs).withColumns(
         {
-            "_part": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(blocks)).cast("int"),
-            "_first": F.xxhash64(F.lit(seed + 1), key),
-            "_second": F.xxhash64(F.lit(seed + 2), key),
-            "_row": row,
+            "_part": F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(blocks)).cast("int"),
+            "_first": F.xxhash64(F.lit(seed + 1), *key),
+            "_second": F.xxhash64(F.lit(seed + 2), *key),
         }
     )
     counts = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}
@@ -105,7 +123,7 @@ def shard(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         F.inline(F.from_json(F.lit(json.dumps(ends)), "array<struct<_of:int,_ends:array<bigint>>>"))
     )
 
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", "_row"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", *key))
     sent = (
         dealt.withColumn("_place", place)
         .join(sends, F.col("_part") == F.col("_of"))
@@ -122,10 +140,10 @@ def shard(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
             (F.sum("count").over(Window.partitionBy("shard").orderBy("_block")) - F.col("count")).alias("_start"),
         )
     )
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_second", "_row")) - 1
+    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_second", *key)) - 1
     return (
         sent.withColumn("slot", within)
         .join(starts, (F.col("shard") == F.col("_to")) & (F.col("_block") == F.col("_in")))
         .withColumn("slot", (F.col("slot") + F.col("_start")).cast("long"))
-        .drop("_to", "_in", "_start", "_block", "_second", "_row")
+        .select("_own.*", "shard", "slot")
     )
