@@ -210,6 +210,13 @@ def test_leaks_survive_small_edits(spark):
         assert min(plain.edits_within(p.decode(), region) for p in probes) <= r["edits"]
 
 
+def test_only_rows_that_hold_a_passage_go(spark):
+    item = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, f"so {item}", "s"), (None, "clean", "s"), (4, item, "s"), (4, "clean too", "s"), (4, None, "s"), (None, None, None)]
+    kept = decontaminate.remove_leaked(table(spark, rows).withColumn("held", F.lit("own")), table(spark, [(0, item)], "item_id long, text string"))
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "clean"), (4, "clean too"), (4, None), (None, None)}
+
+
 def test_quality_measures_and_rules(spark, docs):
     labels = table(spark, [(0, 1), (1, 0), (None, 0), (2, None), (999, 0)], "doc_id long, quality int")
     rows = quality.judge(table(spark, docs), labels).collect()

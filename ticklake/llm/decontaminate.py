@@ -187,8 +187,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without the documents that hold a benchmark passage.
 
-    Rows that share an id go together; rows without an id stay only if none
-    of them holds a passage.
+    Rows are judged by their own text, also where they share an id or have none.
     """
-    held = leaks(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.alias("docs").join(held.alias("held"), F.col("docs.doc_id").eqNullSafe(F.col("held.doc_id")), "left_anti")
+    row = F.xxhash64("doc_id", "text")
+    held = leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("held")).distinct()
+    return docs.alias("docs").join(held.alias("leaked"), F.xxhash64("docs.doc_id", "docs.text") == F.col("leaked.held"), "left_anti")
