@@ -186,13 +186,14 @@ def test_credentials_link_their_parts(spark):
     identifier, secret = "AKIA" + "Q7" * 8, "wJalr/XUtn+FEMI" * 2 + "K7MDENGbPx"
     texts = [None, "", f"id {identifier} key {secret} at https://store.test/x", f"only {secret}", f"{identifier} " + "z " * 500 + secret,
              'é Password: "abc" API_key=abcdef1 token=secret=abcdefg', "0123456789abcdef" * 2 + " 😀 " + "a" * 24, f"https://a.test {identifier}",
-             " ".join(f"{i:030x} é" for i in range(1500))]
+             " ".join(f"{i:030x} é" for i in range(1500)), f"{identifier} secret={secret} https://store.test",
+             f"{identifier} {'0123456789abcdef0123' * 2} https://store.test", f"{identifier + 'Q7' * 10} https://store.test"]
     rows = [(i, t, None) for i, t in enumerate(texts)] + [(2, texts[2], None)]
     for r in credentials.scan(table(spark, rows)).select("doc_id", credentials.as_text(F.col("plain")).alias("p"), credentials.as_text(F.col("found")).alias("f")).collect():
         want = plain.plain_spans(texts[r["doc_id"]])
         assert r["p"] == ",".join(want)
         extra = [s.split(":")[0] for s in r["f"].split(",") if s and s not in want]
-        assert extra == (["secret", "endpoint"] if r["doc_id"] == 2 else [])
+        assert extra == {2: ["secret", "endpoint"], 9: ["endpoint"], 10: ["endpoint"]}.get(r["doc_id"], [])
 
 
 def test_leaks_survive_small_edits(spark):

@@ -115,7 +115,8 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     Spans are (start, kind, end) in code points, end exclusive, ordered by
     start and kind; ``kind`` counts in ``KINDS``.  A null text has none.  Rows
     without an id, or with a repeated one, are scanned like any other.  A weak
-    span that overlaps a plain one is already reported and is left out.
+    span that overlaps a plain one completes a credential like any other, but is
+    already reported and not listed again.
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.array_sort(F.concat(*[spans(text, kind) for kind in KINDS[:3]]))
@@ -126,10 +127,15 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     parts = staged(
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), plain.alias("plain"), weak.alias("weak")),
         "credential-parts",
-    ).withColumn(
-        "weak",
-        F.filter("weak", lambda w: ~F.exists("plain", lambda p: (p["start"] < w["end"]) & (w["start"] < p["end"]))),
     )
+
+    def apart(kinds: list[str]):
+        """Whether a span overlaps no plain one of these kinds."""
+        numbers = [KINDS.index(kind) for kind in kinds]
+        return lambda w: ~F.exists("plain", lambda p: p["kind"].isin(numbers) & (p["start"] < w["end"]) & (w["start"] < p["end"]))
+
+    # An identifier of 40 characters looks like a secret, but does not complete itself.
+    parts = parts.withColumn("weak", F.filter("weak", apart(["access"])))
     links = linked(
         parts.select("doc", F.inline("weak")).distinct(),
         parts.select("doc", F.inline("plain")).where(F.col("kind") == KINDS.index("access")).distinct(),
@@ -139,7 +145,7 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     return parts.join(extra, "doc", "left").select(
         "doc_id",
         "plain",
-        F.array_sort(F.concat("plain", F.coalesce("extra", F.array().cast(SPAN)))).alias("found"),
+        F.array_sort(F.concat("plain", F.filter(F.coalesce("extra", F.array().cast(SPAN)), apart(KINDS[:3])))).alias("found"),
     )
 
 
