@@ -181,6 +181,16 @@ def test_repeats_are_cut(spark, docs):
     assert sum(w[1] for w in want.values()) > 500
 
 
+def test_rows_that_share_an_id_get_their_own_repeats(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(20)) for name in "abcd")
+    rows = [(0, f"{a} {b}"), (1, f"one {a}"), (5, f"{a} five"), (5, f"{c} five"), (None, f"{b} x"), (None, f"{c} y"), (None, f"{d} z"), (None, f"{d} {a}")]
+    df = table(spark, [(*r, "s") for r in [*rows, rows[4]]])
+    got = Counter((r["doc_id"], r["text"]) for r in repeats.remove_repeats(df).collect())
+    assert got == Counter([(0, rows[0][1]), (1, "one"), (5, "five"), (5, rows[3][1]), (None, "x"), (None, "x"), (None, "y"), (None, rows[6][1]), (None, d)])
+    _, found = repeats.repeated_windows(df, 13)
+    assert {len(r["codes"]) for r in found.collect()} == {8}
+
+
 def test_credentials_link_their_parts(spark):
     # All keys here are made up for the test.
     identifier, secret = "AKIA" + "Q7" * 8, "wJalr/XUtn+FEMI" * 2 + "K7MDENGbPx"

@@ -22,10 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.hashing import window_codes, word_hashes
+from ticklake.llm.staging import staged
 
 #: Bytes of text whose suffixes one group holds on average.
 BYTES_PER_GROUP = 8 << 20
@@ -71,7 +72,7 @@ def _label(width: int, groups: int):
         settled = docs > _first_owner(codes, docs)
         again = np.concatenate(([False], (codes[1:] == codes[:-1]) & (docs[1:] == docs[:-1])))
         if settled.any():
-            yield int(codes[0] % np.uint64(groups)), True, _pack(codes[settled]), _pack(docs[settled])
+            yield int(codes[0] % np.uint64(groups)), True, _pack(codes[settled & ~again]), _pack(docs[settled & ~again])
         codes, docs = codes[~settled & ~again], docs[~settled & ~again]
         part = ((codes >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
         for own in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(part)) + 1):
@@ -115,8 +116,8 @@ def _repeats(table: pa.Table) -> pa.Table:
     return pa.table({"doc": d, "code": c.view(np.int64)})
 
 
-def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """(doc, codes): for every document, the windows that start in a document with a smaller id too."""
+def _search(docs: DataFrame, width: int) -> DataFrame:
+    """(doc, code): the windows of every id that start in a document with a smaller id too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // BYTES_PER_GROUP))
     return (
@@ -124,11 +125,43 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         .mapInArrow(_label(width, groups), _SENT)
         .groupBy("part")
         .applyInArrow(_repeats, _FOUND)
-        .groupBy("doc")
-        .agg(F.collect_list("code").alias("codes"))
     )
 
 
+def _windows(width: int):
+    """The different windows of a text."""
+
+    @F.pandas_udf("array<long>")
+    def windows(texts: pd.Series) -> pd.Series:
+        words = (word_hashes([(t or "").encode("utf-8", "replace")])[0] for t in texts)
+        return pd.Series([np.unique(window_codes(w, width)).view(np.int64) for w in words], dtype=object)
+
+    return windows
+
+
+def repeated_windows(docs: DataFrame, width: int) -> tuple[Column, DataFrame]:
+    """A key of the rows of docs, and (key, codes): their windows that start in a document with a smaller id too.
+
+    The key is the id if no two rows share one or lack one.  Else it is a hash
+    of id and text, and rows that share an id look up their own windows, so
+    ``codes`` never holds more than the windows of one text.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    shared = staged(docs.groupBy(number.alias("doc")).count().where("count > 1").select("doc"), "shared-ids")
+    codes = F.collect_list("code").alias("codes")
+    if shared.isEmpty():
+        return number, _search(docs, width).groupBy(F.col("doc").alias("key")).agg(codes)
+
+    found = staged(_search(docs, width), "repeated-windows")
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select(number.alias("doc"), row.alias("key"), "text")
+    alone = found.join(shared, "doc", "left_anti").groupBy("doc").agg(codes).join(rows.select("doc", "key"), "doc")
+    texts = rows.join(shared, "doc", "left_semi").groupBy("doc", "key").agg(F.first("text").alias("text"))
+    own = texts.select("doc", "key", F.explode(_windows(width)("text")).alias("code"))
+    several = own.join(found.join(shared, "doc", "left_semi").distinct(), ["doc", "code"]).groupBy("key").agg(codes)
+    return row, alone.select("key", "codes").union(several)
+
+
 def _cut(width: int):
     """Removes the words of flagged windows; also counts words before and removed."""
 
@@ -160,12 +193,13 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     as empty ones.  Rows without an id come after all others; rows that share
     an id never remove each other's words.
     """
-    found = repeated_windows(docs, width).select(F.col("doc").alias("_doc"), F.col("codes").alias("_codes"))
+    key, found = repeated_windows(docs, width)
+    found = found.select(F.col("key").alias("_key"), F.col("codes").alias("_codes"))
     result = _cut(width)("text", "_codes")
     return (
         docs.drop("n_words", "n_removed")
-        .join(found, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_doc"), "left")
+        .join(found, key == F.col("_key"), "left")
         .withColumn("_cut", result)
         .withColumns({"text": F.col("_cut.text"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")})
-        .drop("_doc", "_codes", "_cut")
+        .drop("_key", "_codes", "_cut")
     )
