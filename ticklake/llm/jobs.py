@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticklake import session
 from ticklake.llm import (
     boilerplate,
+    byte_pairs,
     credentials,
     decontaminate,
     mixing,
@@ -20,11 +21,15 @@ from ticklake.llm import (
     staging,
     token_files,
     urls,
+    vectors,
+    whitening,
 )
 
 #: Id appended to every tokenized document.
 END_OF_TEXT = 2
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
+COMPONENTS = 4
 SHARDS = 8
 
 URL_RULES = [
@@ -140,3 +145,47 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(docs, _table(spark, tables_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with byte-level BPE and decode them again.
+
+    doc_id, n_tokens, and hashes of the ids (little-endian unsigned 32-bit
+    integers) and of the decoded bytes.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    codec = byte_pairs.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four main directions: one row for each vector and component.
+
+    vec_id, component (1 has the greatest variance), n (distinct vectors),
+    deviation, whitened, explained (share of all variance) and identity_error.
+    Vectors that are null, hold null or infinite entries, or have another
+    length than most, give no rows.
+    """
+    rows = _table(spark, tables_dir, "embeddings").where(vectors.finite(F.col("embedding")))
+    rows = rows.where(F.size("embedding") == vectors.usual_length(rows, "embedding"))
+    rows = rows.select("vec_id", vectors.integers(F.col("embedding")).alias("x"))
+    model, error = whitening.fit(rows.select("x"), COMPONENTS)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.values]).cast("array<double>")
+    return (
+        rows.select("vec_id", whitening.whitener(model)("x").alias("own"))
+        .select("vec_id", "own.deviation", F.posexplode("own.whitened").alias("i", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("i") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("i")).alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
