@@ -14,6 +14,7 @@ from ticklake.llm import (
     credentials,
     decontaminate,
     mixing,
+    negatives,
     quality,
     repeats,
     sharding,
@@ -30,6 +31,7 @@ END_OF_TEXT = 2
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 COMPONENTS = 4
+LABELS = 10
 SHARDS = 8
 
 URL_RULES = [
@@ -163,6 +165,22 @@ def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hardest negatives of each anchor and positive among all embeddings.
+
+    Every hundredth vec_id is an anchor.  One label in seven is replaced by the
+    next one, so that labels disagree with the vectors here and there, as in
+    noisy training data.  Rows with nulls or infinite entries, or of another
+    length than most vectors, take no part.
+    """
+    rows = _table(spark, tables_dir, "embeddings").where(vectors.finite(F.col("embedding")))
+    rows = rows.where(F.size("embedding") == vectors.usual_length(rows, "embedding"))
+    label = F.col("label").cast("long")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (label + 1) % LABELS).otherwise(label)
+    rows = rows.select(F.col("vec_id").alias("id"), noisy.alias("label"), vectors.integers(F.col("embedding")).alias("x"))
+    return negatives.mine(rows, F.col("id") % 100 == 0)
+
+
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable embedding along the four main directions: one row for each vector and component.
 
