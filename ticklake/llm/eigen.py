@@ -19,7 +19,7 @@ ROUNDS = 40
 
 def count_above(matrix: np.ndarray, cut: float) -> int:
     """How many eigenvalues of a symmetric matrix lie above ``cut``: the positive pivots of the shifted matrix."""
-    scale = max(float(np.abs(matrix).max()), abs(cut), np.finfo(float).tiny)
+    scale = max(float(np.abs(matrix).max(initial=0)), abs(cut), np.finfo(float).tiny)
     for nudge in range(8):
         rest = matrix - (cut + nudge * 1e-15 * scale) * np.eye(len(matrix))
         above = 0
