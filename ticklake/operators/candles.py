@@ -22,6 +22,21 @@ def closed_candles(lake_klines: DataFrame) -> DataFrame:
     return lake_klines.filter(F.col("is_closed") == F.lit(True))
 
 
+def latest_updates(lake_klines: DataFrame, interval: str = "1m") -> DataFrame:
+    """The bars of ``ohlcv_bars``, with the event time and trade count of the update they come from."""
+    rows = (
+        closed_candles(lake_klines)
+        .filter((F.col("interval") == F.lit(interval)) & F.col("symbol").isNotNull())
+        .withColumn("time", parse_candle_time("open_time"))
+        .filter(F.col("time").isNotNull())
+    )
+    order = [parse_event_time("event_time").alias("event_time"), "trade_count", "volume", "close", "high", "low", "open"]
+    winner = F.max(F.struct(*order)).alias("w")
+    return rows.groupBy("symbol", "time").agg(winner).select(*[
+        c if c in ("symbol", "time") else F.col(f"w.{c}").alias(c) for c in [*OHLCV_COLUMNS, "event_time", "trade_count"]
+    ])
+
+
 def ohlcv_bars(lake_klines: DataFrame, interval: str = "1m") -> DataFrame:
     """One bar per (symbol, open time) from closed updates of ``interval``.
 
@@ -29,32 +44,7 @@ def ohlcv_bars(lake_klines: DataFrame, interval: str = "1m") -> DataFrame:
     as earliest); ties go to the greatest trade count, then volume,
     close, high, low and open.
     """
-    rows = (
-        closed_candles(lake_klines)
-        .filter((F.col("interval") == F.lit(interval)) & F.col("symbol").isNotNull())
-        .withColumn("time", parse_candle_time("open_time"))
-        .filter(F.col("time").isNotNull())
-    )
-    winner = F.max(
-        F.struct(
-            parse_event_time("event_time").alias("et"),
-            "trade_count",
-            F.col("volume").alias("v"),
-            F.col("close").alias("c"),
-            F.col("high").alias("h"),
-            F.col("low").alias("l"),
-            F.col("open").alias("o"),
-        )
-    ).alias("w")
-    return rows.groupBy("symbol", "time").agg(winner).select(
-        "symbol",
-        "time",
-        F.col("w.o").alias("open"),
-        F.col("w.h").alias("high"),
-        F.col("w.l").alias("low"),
-        F.col("w.c").alias("close"),
-        F.col("w.v").alias("volume"),
-    )
+    return latest_updates(lake_klines, interval).select(*OHLCV_COLUMNS)
 
 
 # Reasons a closed candle contradicts itself, in the order they are checked.

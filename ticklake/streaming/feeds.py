@@ -2,9 +2,9 @@
 
 Each feed is its own streaming query with its own checkpoint, triggered
 every 10 seconds (or ``availableNow`` for a replay).  Micro-batches are
-written with ``foreachBatch``; every write is idempotent per batch id
-(dynamic overwrite of the batch's own partitions), so a batch replayed
-after a failure adds nothing.
+written with ``foreachBatch``; every write is idempotent per batch id, so a
+batch replayed after a failure adds nothing.  Now and then a stream merges the
+small files of its tables by date and symbol (``sources.merged_lake``).
 
 Serving tables are append-only logs read through an order-independent
 rule, so results do not depend on how records fall into micro-batches:
@@ -23,6 +23,7 @@ are repaired by the backfill.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ from ticklake.operators import quotes as quote_ops
 from ticklake.operators import trades as trade_ops
 from ticklake.operators.tables import latest_by_key
 from ticklake.sources.lake import append_lake_batch, read_lake, with_trade_date
+from ticklake.sources.merged_lake import append_and_merge, read_merged_lake
 from ticklake.sources.topics import topic_stream
 
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -74,6 +76,11 @@ def _with_batch(fn):
     return run
 
 
+def start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Start a stream whose non-empty micro-batches go to ``fn(batch, batch_id)``."""
+    return _start(df, _with_batch(fn), checkpoint, trigger)
+
+
 # Trades.
 
 def decoded_trades(records: DataFrame) -> DataFrame:
@@ -84,9 +91,9 @@ def decoded_trades(records: DataFrame) -> DataFrame:
 def write_trade_batch(batch: DataFrame, batch_id: int, sinks: TradeSinks) -> None:
     """One trade micro-batch: lake rows, then the batch's facts into the fact log."""
     lake_rows = with_trade_date(batch.select(*trade_ops.LAKE_TRADE_COLUMNS))
-    append_lake_batch(lake_rows, sinks.lake, batch_id)
+    append_and_merge(lake_rows, sinks.lake, batch_id, schemas.LAKE_TRADES)
     facts = trade_ops.fact_trades(trade_ops.type_trades(batch.select(*trade_ops.LAKE_TRADE_COLUMNS)))
-    append_lake_batch(facts.withColumn("date", utc_date("event_time")), sinks.facts, batch_id)
+    append_and_merge(facts.withColumn("date", utc_date("event_time")), sinks.facts, batch_id, schemas.FACT_TRADES)
 
 
 def stream_trades(records: DataFrame, sinks: TradeSinks, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
@@ -97,7 +104,7 @@ def stream_trades(records: DataFrame, sinks: TradeSinks, trigger: dict = LIVE_TR
 
 def read_facts(spark: SparkSession, fact_log: str) -> DataFrame:
     """The fact table: the fact rule over every batch's facts."""
-    log = read_lake(spark, fact_log, schemas.FACT_TRADES)
+    log = read_merged_lake(spark, fact_log, schemas.FACT_TRADES)
     return trade_ops.earliest_per_key(log.select(*trade_ops.FACT_COLUMNS))
 
 
@@ -135,7 +142,7 @@ def stream_trade_bars(records: DataFrame, bars_path: str, checkpoint: str, trigg
     """Upsert the stateful bars: each trigger appends its updated bars with ``_version`` = batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_version", F.lit(int(batch_id)).cast("bigint")).withColumn("date", utc_date("time"))
-        append_lake_batch(rows, bars_path, batch_id)
+        append_and_merge(rows, bars_path, batch_id, schemas.VERSIONED_TRADE_BARS)
 
     return (
         streaming_trade_bars(records)
@@ -149,7 +156,7 @@ def stream_trade_bars(records: DataFrame, bars_path: str, checkpoint: str, trigg
 
 def read_stream_bars(spark: SparkSession, bars_path: str) -> DataFrame:
     """The stream's bar table, each (symbol, time) at its latest version."""
-    rows = read_lake(spark, bars_path, schemas.VERSIONED_TRADE_BARS).select(*schemas.VERSIONED_TRADE_BARS.fieldNames())
+    rows = read_merged_lake(spark, bars_path, schemas.VERSIONED_TRADE_BARS).select(*schemas.VERSIONED_TRADE_BARS.fieldNames())
     return latest_by_key(rows).drop("_version")
 
 
@@ -163,18 +170,18 @@ def stream_candles(records: DataFrame, lake: str, bars: str, checkpoint: str, tr
     """Closed candles to the lake, and each batch's closed '1m' updates to the candle log."""
     def write(batch: DataFrame, batch_id: int) -> None:
         closed = candle_ops.closed_candles(batch)
-        append_lake_batch(closed.withColumn("date", utc_date(parse_candle_time("open_time"))), lake, batch_id)
+        append_and_merge(closed.withColumn("date", utc_date(parse_candle_time("open_time"))), lake, batch_id, schemas.LAKE_KLINES)
         winners = candle_ops.ohlcv_bars(closed.filter(F.col("interval") == "1m"))
         kept = closed.join(winners.select("symbol", "time"), (closed["symbol"] == winners["symbol"]) &
                            (parse_candle_time(closed["open_time"]) == winners["time"]), "left_semi")
-        append_lake_batch(kept.withColumn("date", utc_date(parse_candle_time("open_time"))), bars, batch_id)
+        append_and_merge(kept.withColumn("date", utc_date(parse_candle_time("open_time"))), bars, batch_id, schemas.LAKE_KLINES)
 
     return _start(decoded_candles(records), _with_batch(write), f"{checkpoint}/klines", trigger)
 
 
 def read_candle_bars(spark: SparkSession, bars: str) -> DataFrame:
     """Candle bars: the candle rule over every batch's closed updates."""
-    return candle_ops.ohlcv_bars(read_lake(spark, bars, schemas.LAKE_KLINES).select(*schemas.LAKE_KLINES.fieldNames()))
+    return candle_ops.ohlcv_bars(read_merged_lake(spark, bars, schemas.LAKE_KLINES).select(*schemas.LAKE_KLINES.fieldNames()))
 
 
 # Quotes.
@@ -185,15 +192,19 @@ def decoded_quotes(records: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("timestamp", "event_time").select(*schemas.LAKE_QUOTES.fieldNames())
 
 
+def spread_sums(quotes: DataFrame) -> DataFrame:
+    """Sum and number of the spreads per (symbol, minute); both add up over micro-batches."""
+    spread = quote_ops.quote_spread(quotes).filter(F.col("symbol").isNotNull())
+    return spread.groupBy("symbol", bucket_start("event_time", 60).alias("time")).agg(
+        F.sum("spread").alias("spread_sum"), F.count("spread").alias("spreads")
+    )
+
+
 def stream_quotes(records: DataFrame, lake: str, partials: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Quotes to the lake; per batch, spread sums and counts per (symbol, minute) to the partial log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_lake_batch(batch.withColumn("date", utc_date("event_time")), lake, batch_id)
-        spread = quote_ops.quote_spread(batch).filter(F.col("symbol").isNotNull())
-        part = spread.groupBy("symbol", bucket_start("event_time", 60).alias("time")).agg(
-            F.sum("spread").alias("spread_sum"), F.count("spread").alias("spreads")
-        )
-        append_lake_batch(part.withColumn("date", utc_date("time")), partials, batch_id)
+        append_and_merge(batch.withColumn("date", utc_date("event_time")), lake, batch_id, schemas.LAKE_QUOTES)
+        append_and_merge(spread_sums(batch).withColumn("date", utc_date("time")), partials, batch_id, SPREAD_PARTIALS)
 
     return _start(decoded_quotes(records), _with_batch(write), f"{checkpoint}/bookticker", trigger)
 
@@ -203,7 +214,7 @@ SPREAD_PARTIALS = schemas.columns("symbol STRING, time TIMESTAMP, spread_sum DOU
 
 def read_spread_bars(spark: SparkSession, partials: str) -> DataFrame:
     """Spread bars: summed partial sums over summed counts, per (symbol, minute)."""
-    rows = read_lake(spark, partials, SPREAD_PARTIALS)
+    rows = read_merged_lake(spark, partials, SPREAD_PARTIALS)
     return rows.groupBy("symbol", "time").agg(
         F.try_divide(F.sum("spread_sum"), F.sum("spreads")).alias("avg_spread")
     )
@@ -314,6 +325,21 @@ def run_all(queries: list[StreamingQuery], timeout_seconds: float | None = None)
                 q.stop()
 
 
+def run_until_consumed(queries: list[StreamingQuery]) -> None:
+    """Run the feeds as one application over records that are all there.
+
+    The application ends once every feed has processed everything, or as soon as
+    one of them ends or fails.
+    """
+    with ThreadPoolExecutor(len(queries)) as waiting:
+        done = [waiting.submit(q.processAllAvailable) for q in queries]
+        while all(q.isActive for q in queries) and not all(d.done() for d in done):
+            wait(done, timeout=0.2)
+        if all(q.isActive for q in queries):
+            queries[0].stop()
+        run_all(queries)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query (replays with ``availableNow`` end on their own)."""
     for q in queries:
