@@ -159,7 +159,7 @@ def test_heavy_hitters_bounds(spark):
     routed = frames.route(spark.read.schema(schemas.WS_FRAMES).parquet(f"{tables_dir('odd')}/ws_frames.parquet"))
     got = {(r["day"], r["symbol"]): r["frames_estimate"] for r in frames.heavy_hitter_symbols(routed).collect()}
     ok = routed.filter("status = 'ok'").select(F.to_date("recv_time").alias("day"),
-                                                F.expr("try_variant_get(_m_s, '$', 'string')").alias("s"))
+                                                frames.member("symbol", "string").alias("s"))
     exact = {}
     for r in ok.collect():
         exact[(r["day"], r["s"])] = exact.get((r["day"], r["s"]), 0) + 1

@@ -67,6 +67,13 @@ def test_broker_values_keep_kinds_and_spelling(spark):
     assert [(r["records"], r["undecodable"], r["incomplete"]) for r in counts] == [(5, 1, 4)]
 
 
+def test_numbers_keep_their_text(spark):
+    ids = ['{"x":{"trade_id":9.5},"trade_id":2.50}', '{"trade\\u005fid":-0}', '{"trade_id":1E+05}', '{"trade_id":"0\\"1.50, 2"}', '{"symbol":"a 1\\\\","trade_id":10000000000000000000000}',
+           '{"trade_id":1,"trade_id":2.0}', '{"trade_id":[1.0]}', '{"symbol":"' + "9" * 300_000 + '","trade_id":7}', '{"trade_id":01}', '{"trade_id":-}']
+    got = [r["trade_id"] for r in decode.decode_records(records(spark, ids)).orderBy("offset").collect()]
+    assert got == ["2.50", "-0", "1E+05", '0"1.50, 2', "1" + "0" * 22, "2.0", None, "7", None, None]
+
+
 def test_distinct_trades_are_exact_on_quiet_days(spark):
     rows = spark.createDataFrame([("A", str(i % 5)) for i in range(9)], "symbol string, trade_id string").withColumn(
         "timestamp", F.timestamp_seconds(F.lit(1709510400))

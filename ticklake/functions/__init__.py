@@ -13,6 +13,7 @@ from ticklake.functions.times import (
 )
 from ticklake.functions.ids import parse_id, id_rank
 from ticklake.functions.numbers import enclosed, json_decimal_text, one_json_object, trimmed
+from ticklake.functions.once import with_computed
 
 __all__ = [
     "bucket_start",
@@ -26,4 +27,5 @@ __all__ = [
     "json_decimal_text",
     "one_json_object",
     "trimmed",
+    "with_computed",
 ]

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ticklake import schemas
-from ticklake.functions import enclosed, one_json_object, utc_date
+from ticklake.functions import enclosed, one_json_object, utc_date, with_computed
 
 MESSAGE_SCHEMAS = {
     schemas.TOPIC_TRADES: schemas.TRADE_MESSAGE,
@@ -31,33 +32,36 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == F.lit(topic))
 
 
+#: The next number outside quotes, and what stands before it.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def decode_messages(records: DataFrame, topic: str, keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """Decoded fields of ``topic``'s records, after the ``keep`` columns.
 
     Each value is parsed in a step of its own, so that fields share the work.
+    The parser rewrites some numbers (2.50 becomes 2.5) but leaves quoted text
+    alone, so where a text field holds such a number, it is quoted and read again.
     """
-    text = value_text()
-    parsed = of_topic(records, topic).select(
-        *keep,
-        text.alias("_text"),
-        one_json_object(text).alias("_valid"),
-        enclosed(text).alias("_members"),
-        F.from_json(text, MESSAGE_SCHEMAS[topic], {"mode": "PERMISSIVE"}).alias("_fields"),
-    )
+    text, schema = value_text(), MESSAGE_SCHEMAS[topic]
+    parsed = with_computed(of_topic(records, topic).select(*keep, text.alias("_text")), {
+        "_valid": one_json_object(F.col("_text")),
+        "_members": enclosed(F.col("_text")),
+        "_fields": F.from_json("_text", schema, {"mode": "PERMISSIVE"}),
+    })
+    quoted = F.regexp_replace("_text", F.lit(BARE_NUMBER), F.lit('$1"$2"'))
+    texts = F.from_json(quoted, StructType([f for f in schema.fields if f.dataType == StringType()]), {"mode": "PERMISSIVE"})
 
     def field(name: str, is_text: bool) -> Column:
         value = F.col(f"_fields.{name}")
         if not is_text:
             return F.when(F.col("_valid"), value).alias(name)
         kind = F.schema_of_variant(F.try_variant_get("_members", f"$.v[0].{name}", "variant"))
-        as_written = F.regexp_extract("_text", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        return (
-            F.when(F.col("_valid") & kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT"), value)
-            .when(F.col("_valid") & (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")), as_written)
-            .alias(name)
-        )
-
-    fields = [field(f.name, f.dataType.typeName() == "string") for f in MESSAGE_SCHEMAS[topic].fields]
+        whole = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+        number = whole | kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        return F.when(F.col("_valid"), F.when((kind == "STRING") | whole & (value != "0"), value).when(number, texts[name])).alias(name)
+
+    fields = [field(f.name, f.dataType == StringType()) for f in schema.fields]
     return parsed.select(*parsed.columns[: len(keep)], *fields)
 
 

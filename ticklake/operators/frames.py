@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions import enclosed, json_decimal_text, one_json_object, trimmed, utc_date
+from ticklake.functions import enclosed, json_decimal_text, one_json_object, trimmed, utc_date, with_computed
 
 FEED_TRADE = "trade"
 FEED_KLINE = "kline"
@@ -45,7 +45,7 @@ def unwrap(frames: DataFrame) -> DataFrame:
     stream_v = F.variant_get(v, "$.stream", "variant")
     stream = F.when(obj, F.when(kind(stream_v) == "STRING", _as(stream_v, "string")).otherwise(F.lit("")))
     data = F.when(obj, F.coalesce(F.variant_get(v, "$.data", "variant"), v))
-    return frames.select("*", obj.alias("parsed"), stream.alias("_stream"), data.alias("_data"))
+    return with_computed(frames, {"parsed": obj, "_stream": stream, "_data": data})
 
 
 def unwrap_frames(frames: DataFrame) -> DataFrame:
@@ -55,129 +55,126 @@ def unwrap_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-# Members of the data object that the field rules look at, by column suffix.
-# Suffixes differ in more than case, since Spark column names ignore case.
+# Members of the data object, by feed.  Each feed fills the slots it needs, so
+# that a frame is only searched for the members of its own feed.
 MEMBERS = {
-    "ev": "$.e", "em": "$.E", "s": "$.s", "t": "$.t", "p": "$.p", "q": "$.q", "m": "$.m",
-    "u": "$.u", "bp": "$.b", "bq": "$.B", "ap": "$.a", "aq": "$.A",
-    "k": "$.k", "kot": "$.k.t", "kct": "$.k.T", "ki": "$.k.i", "ko": "$.k.o", "kh": "$.k.h",
-    "kl": "$.k.l", "kc": "$.k.c", "kv": "$.k.v", "kn": "$.k.n", "kx": "$.k.x",
+    "event_millis": {FEED_TRADE: "$.E", FEED_KLINE: "$.E"},
+    "open_millis": {FEED_KLINE: "$.k.t"},
+    "close_millis": {FEED_KLINE: "$.k.T"},
+    "symbol": {FEED_TRADE: "$.s", FEED_KLINE: "$.s", FEED_QUOTE: "$.s"},
+    "interval": {FEED_KLINE: "$.k.i"},
+    "number": {FEED_TRADE: "$.t", FEED_KLINE: "$.k.n", FEED_QUOTE: "$.u"},
+    "flag": {FEED_TRADE: "$.m", FEED_KLINE: "$.k.x"},
+    "decimal_1": {FEED_TRADE: "$.p", FEED_KLINE: "$.k.o", FEED_QUOTE: "$.b"},
+    "decimal_2": {FEED_TRADE: "$.q", FEED_KLINE: "$.k.h", FEED_QUOTE: "$.B"},
+    "decimal_3": {FEED_KLINE: "$.k.l", FEED_QUOTE: "$.a"},
+    "decimal_4": {FEED_KLINE: "$.k.c", FEED_QUOTE: "$.A"},
+    "decimal_5": {FEED_KLINE: "$.k.v"},
 }
 
-
-def _m(name: str) -> Column:
-    return F.col(f"_m_{name}")
-
-
-def _k(name: str) -> Column:
-    return F.col(f"_k_{name}")
-
-
-def _is_integer_k(name: str) -> Column:
-    return _k(name).isin(*INTEGER_KINDS)
-
-
 # Times outside the years 1 to 9999 are no exchange times and don't fit a timestamp.
 EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _is_epoch_k(name: str) -> Column:
-    return _is_integer_k(name) & _as(_m(name), "bigint").between(*EPOCH_MILLIS)
+def member(slot: str, type_name: str) -> Column:
+    """The value in a slot of a routed frame."""
+    return _as(F.col(f"_{slot}"), type_name)
+
+
+def _slot(slot: str, feed: str | None) -> Column:
+    """The member that a frame's feed keeps in a slot; ``feed`` is given where all frames are of one."""
+    if feed is not None:
+        return F.variant_get("_data", MEMBERS[slot][feed], "variant")
+    feeds_by_path: dict[str, list[str]] = {}
+    for own, path in MEMBERS[slot].items():
+        feeds_by_path.setdefault(path, []).append(own)
+    found = F
+    for path, feeds in feeds_by_path.items():
+        found = found.when(F.col("feed").isin(feeds), F.variant_get("_data", path, "variant"))
+    return found
+
+
+def _fits(slot: str, feed: str | None) -> Column:
+    """Whether a slot holds a value of its kind; one that a frame's feed doesn't need always fits."""
+    value, own = F.col(f"_{slot}"), kind(F.col(f"_{slot}"))
+    if slot.startswith("decimal"):
+        text = (own == "STRING") & json_decimal_text(_as(value, "string"))
+        fits = own.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | own.startswith("DECIMAL") | text
+    elif slot.endswith("millis"):
+        fits = own.isin(*INTEGER_KINDS) & _as(value, "bigint").between(*EPOCH_MILLIS)
+    else:
+        fits = own.isin(*{"number": INTEGER_KINDS, "flag": ("BOOLEAN",)}.get(slot, ("STRING",)))
+    return fits if feed is not None else F.coalesce(fits, F.lit(False)) | ~F.col("feed").isin(list(MEMBERS[slot]))
+
+
+def trade_columns() -> dict[str, Column]:
+    """Normalised columns of a routed trade frame."""
+    return {
+        "event_time": F.timestamp_millis(member("event_millis", "bigint")),
+        "symbol": member("symbol", "string"),
+        "trade_id": member("number", "bigint"),
+        "price": member("decimal_1", "double"),
+        "quantity": member("decimal_2", "double"),
+        "side": F.when(member("flag", "boolean"), F.lit("SELL")).otherwise(F.lit("BUY")),
+    }
 
 
-def _is_decimal_k(name: str) -> Column:
-    k = _k(name)
-    numeric = k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-    text = (k == F.lit("STRING")) & json_decimal_text(_as(_m(name), "string"))
-    return numeric | text
+def kline_columns() -> dict[str, Column]:
+    """Normalised columns of a routed candle frame."""
+    return {
+        "event_time": F.timestamp_millis(member("event_millis", "bigint")),
+        "symbol": member("symbol", "string"),
+        "interval": member("interval", "string"),
+        "open_time": F.date_trunc("second", F.timestamp_millis(member("open_millis", "bigint"))),
+        "close_time": F.date_trunc("second", F.timestamp_millis(member("close_millis", "bigint"))),
+        "open": member("decimal_1", "double"),
+        "high": member("decimal_2", "double"),
+        "low": member("decimal_3", "double"),
+        "close": member("decimal_4", "double"),
+        "volume": member("decimal_5", "double"),
+        "trade_count": member("number", "int"),
+        "is_closed": member("flag", "boolean"),
+    }
 
 
-def trade_fields() -> tuple[Column, dict[str, Column]]:
-    """Validity and normalised columns of a trade data object (over extracted members)."""
-    valid = _all([_is_epoch_k("em"), _k("s") == "STRING", _is_integer_k("t"), _is_decimal_k("p"),
-                  _is_decimal_k("q"), _k("m") == "BOOLEAN"])
-    cols = {
-        "event_time": F.timestamp_millis(_as(_m("em"), "bigint")),
-        "symbol": _as(_m("s"), "string"),
-        "trade_id": _as(_m("t"), "bigint"),
-        "price": _as(_m("p"), "double"),
-        "quantity": _as(_m("q"), "double"),
-        "side": F.when(_as(_m("m"), "boolean"), F.lit("SELL")).otherwise(F.lit("BUY")),
-    }
-    return valid, cols
-
-
-def kline_fields() -> tuple[Column, dict[str, Column]]:
-    """Validity and normalised columns of a candle data object (over extracted members)."""
-    valid = _all([
-        _is_epoch_k("em"), _k("s") == "STRING", F.coalesce(_k("k").startswith("OBJECT"), F.lit(False)),
-        _is_epoch_k("kot"), _is_epoch_k("kct"), _k("ki") == "STRING",
-        _is_decimal_k("ko"), _is_decimal_k("kh"), _is_decimal_k("kl"), _is_decimal_k("kc"), _is_decimal_k("kv"),
-        _is_integer_k("kn"), _k("kx") == "BOOLEAN",
-    ])
-    cols = {
-        "event_time": F.timestamp_millis(_as(_m("em"), "bigint")),
-        "symbol": _as(_m("s"), "string"),
-        "interval": _as(_m("ki"), "string"),
-        "open_time": F.date_trunc("second", F.timestamp_millis(_as(_m("kot"), "bigint"))),
-        "close_time": F.date_trunc("second", F.timestamp_millis(_as(_m("kct"), "bigint"))),
-        "open": _as(_m("ko"), "double"),
-        "high": _as(_m("kh"), "double"),
-        "low": _as(_m("kl"), "double"),
-        "close": _as(_m("kc"), "double"),
-        "volume": _as(_m("kv"), "double"),
-        "trade_count": _as(_m("kn"), "int"),
-        "is_closed": _as(_m("kx"), "boolean"),
+def quote_columns() -> dict[str, Column]:
+    """Normalised columns of a routed best bid/ask frame."""
+    return {
+        "symbol": member("symbol", "string"),
+        "update_id": member("number", "bigint"),
+        "bid_price": member("decimal_1", "double"),
+        "bid_qty": member("decimal_2", "double"),
+        "ask_price": member("decimal_3", "double"),
+        "ask_qty": member("decimal_4", "double"),
     }
-    return valid, cols
-
-
-def quote_fields() -> tuple[Column, dict[str, Column]]:
-    """Validity and normalised columns of a best bid/ask data object (over extracted members)."""
-    valid = _all([_is_integer_k("u"), _k("s") == "STRING", _is_decimal_k("bp"), _is_decimal_k("bq"),
-                  _is_decimal_k("ap"), _is_decimal_k("aq")])
-    cols = {
-        "symbol": _as(_m("s"), "string"),
-        "update_id": _as(_m("u"), "bigint"),
-        "bid_price": _as(_m("bp"), "double"),
-        "bid_qty": _as(_m("bq"), "double"),
-        "ask_price": _as(_m("ap"), "double"),
-        "ask_qty": _as(_m("aq"), "double"),
-    }
-    return valid, cols
 
 
-def route(frames: DataFrame) -> DataFrame:
+def route(frames: DataFrame, only: str | None = None) -> DataFrame:
     """Unwrapped frames plus ``feed`` and ``status`` ('ok', 'malformed', 'unrouted').
 
-    Each member the rules need is extracted from the variant once, with
-    its kind, into its own column; the rules then compare those columns.
+    The feed is decided first.  Then only that feed's members are taken from the
+    frame, into the slots of ``MEMBERS``, and checked there.  With ``only``, frames
+    of other feeds are left out, and with them the search for their members.
     """
-    u = unwrap(frames)
-    d = F.col("_data")
-    members = u.select(
-        "*",
-        *[F.variant_get(d, path, "variant").alias(f"_m_{n}") for n, path in MEMBERS.items()],
-    )
-    kinds = members.select("*", *[kind(_m(n)).alias(f"_k_{n}") for n in MEMBERS])
-    event = F.when(_k("ev") == "STRING", _as(_m("ev"), "string"))
+    event = F.variant_get("_data", "$.e", "variant")
+    event = F.when(kind(event) == "STRING", _as(event, "string"))
     feed = (
         F.when(F.col("_stream").contains("@bookTicker"), F.lit(FEED_QUOTE))
         .when(event == F.lit("trade"), F.lit(FEED_TRADE))
         .when(event == F.lit("kline"), F.lit(FEED_KLINE))
     )
-    trade_ok, _ = trade_fields()
-    kline_ok, _ = kline_fields()
-    quote_ok, _ = quote_fields()
-    f = F.col("feed")
-    fields_ok = F.when(f == FEED_TRADE, trade_ok).when(f == FEED_KLINE, kline_ok).when(f == FEED_QUOTE, quote_ok)
+    fed = with_computed(unwrap(frames), {"feed": feed})
+    if only is not None:
+        fed = fed.filter(F.col("feed") == only)
+    needed = [name for name, paths in MEMBERS.items() if only is None or only in paths]
+    slots = fed.withColumns({f"_{name}": _slot(name, only) for name in needed})
     status = (
         F.when(~F.col("parsed"), F.lit("malformed"))
-        .when(f.isNull(), F.lit("unrouted"))
-        .when(fields_ok, F.lit("ok"))
+        .when(F.col("feed").isNull(), F.lit("unrouted"))
+        .when(_all([_fits(name, only) for name in needed]), F.lit("ok"))
         .otherwise(F.lit("malformed"))
     )
-    return kinds.withColumn("feed", feed).withColumn("status", status)
+    return with_computed(slots, {"status": status})
 
 
 def route_frames(frames: DataFrame) -> DataFrame:
@@ -185,8 +182,7 @@ def route_frames(frames: DataFrame) -> DataFrame:
     return route(frames).select("recv_time", "conn_id", "frame", "feed", "status")
 
 
-def _normalize(routed: DataFrame, feed: str, fields) -> DataFrame:
-    _, cols = fields()
+def _normalize(routed: DataFrame, feed: str, cols: dict[str, Column]) -> DataFrame:
     return routed.filter((F.col("feed") == feed) & (F.col("status") == "ok")).select(
         "recv_time", *[c.alias(n) for n, c in cols.items()]
     )
@@ -194,17 +190,17 @@ def _normalize(routed: DataFrame, feed: str, fields) -> DataFrame:
 
 def normalize_trades(routed: DataFrame) -> DataFrame:
     """Trade messages of well-formed trade frames (``routed`` comes from ``route``)."""
-    return _normalize(routed, FEED_TRADE, trade_fields)
+    return _normalize(routed, FEED_TRADE, trade_columns())
 
 
 def normalize_candles(routed: DataFrame) -> DataFrame:
     """Candle messages of well-formed candle frames, unfinished updates included."""
-    return _normalize(routed, FEED_KLINE, kline_fields)
+    return _normalize(routed, FEED_KLINE, kline_columns())
 
 
 def normalize_quotes(routed: DataFrame) -> DataFrame:
     """Best bid/ask messages of well-formed quote frames."""
-    return _normalize(routed, FEED_QUOTE, quote_fields)
+    return _normalize(routed, FEED_QUOTE, quote_columns())
 
 
 def configured_symbols(subscriptions: DataFrame) -> DataFrame:
@@ -225,12 +221,11 @@ def select_subscribed(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Candles also need their interval among the symbol's configured ones.
     Adds ``symbol`` (as in the frame).
     """
-    ok = routed.filter(F.col("status") == "ok").withColumn("symbol", _as(_m("s"), "string")).withColumn(
-        "_interval", _as(_m("ki"), "string")
-    )
+    interval = member("interval", "string") if "_interval" in routed.columns else F.lit(None).cast("string")
+    ok = routed.filter(F.col("status") == "ok").withColumns({"symbol": member("symbol", "string"), "_candle": interval})
     subs = configured_symbols(subscriptions)
     cond = (F.upper(ok["symbol"]) == subs["name"]) & (
-        (ok["feed"] != F.lit(FEED_KLINE)) | (ok["_interval"] == subs["interval"])
+        (ok["feed"] != F.lit(FEED_KLINE)) | (ok["_candle"] == subs["interval"])
     )
     return ok.join(subs, cond, "left_semi")
 
@@ -256,7 +251,7 @@ def heavy_hitter_symbols(routed: DataFrame, support: float = 0.01) -> DataFrame:
     """
     counts = (
         routed.filter(F.col("status") == "ok")
-        .select(utc_date("recv_time").alias("day"), _as(_m("s"), "string").alias("symbol"))
+        .select(utc_date("recv_time").alias("day"), member("symbol", "string").alias("symbol"))
         .groupBy("day", "symbol")
         .agg(F.count(F.lit(1)).alias("frames_estimate"))
     )

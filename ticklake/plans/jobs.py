@@ -261,8 +261,8 @@ def data_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 # Socket frames.
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
-    return frame_ops.route(_tables(spark, root, "ws_frames"))
+def _routed(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    return frame_ops.route(_tables(spark, root, "ws_frames"), feed)
 
 
 def unwrap_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -278,15 +278,15 @@ def route_relay_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
-    return frame_ops.normalize_trades(_routed(spark, root))
+    return frame_ops.normalize_trades(_routed(spark, root, frame_ops.FEED_TRADE))
 
 
 def normalize_candles(spark: SparkSession, root: str) -> DataFrame:
-    return frame_ops.normalize_candles(_routed(spark, root))
+    return frame_ops.normalize_candles(_routed(spark, root, frame_ops.FEED_KLINE))
 
 
 def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
-    return frame_ops.normalize_quotes(_routed(spark, root))
+    return frame_ops.normalize_quotes(_routed(spark, root, frame_ops.FEED_QUOTE))
 
 
 def select_subscriptions(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +303,7 @@ def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def frames_to_trade_bars(spark: SparkSession, root: str) -> DataFrame:
     """Socket frames to one-minute trade bars: route, subscribe, normalise, dedup, aggregate."""
-    kept = frame_ops.select_subscribed(_routed(spark, root), _tables(spark, root, "subscriptions"))
+    kept = frame_ops.select_subscribed(_routed(spark, root, frame_ops.FEED_TRADE), _tables(spark, root, "subscriptions"))
     trades = frame_ops.normalize_trades(kept)
     return bar_ops.trade_bars(trade_ops.fact_trades(trades))
 

@@ -250,16 +250,14 @@ def _json(cols: dict) -> F.Column:
     return F.to_json(F.struct(*[c.alias(n) for n, c in cols.items()]), {"ignoreNullFields": "false"})
 
 
-def frame_records(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def frame_records(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Broker records (recv_time, topic, key, value) for subscribed, well-formed frames."""
-    kept = frame_ops.select_subscribed(routed, subscriptions)
     out = []
-    for feed, fields, topic in (
-        (frame_ops.FEED_TRADE, frame_ops.trade_fields, schemas.TOPIC_TRADES),
-        (frame_ops.FEED_KLINE, frame_ops.kline_fields, schemas.TOPIC_KLINES),
-        (frame_ops.FEED_QUOTE, frame_ops.quote_fields, schemas.TOPIC_QUOTES),
+    for feed, cols, topic in (
+        (frame_ops.FEED_TRADE, frame_ops.trade_columns(), schemas.TOPIC_TRADES),
+        (frame_ops.FEED_KLINE, frame_ops.kline_columns(), schemas.TOPIC_KLINES),
+        (frame_ops.FEED_QUOTE, frame_ops.quote_columns(), schemas.TOPIC_QUOTES),
     ):
-        _, cols = fields()
         text = {}
         for name, c in cols.items():
             if name in ("open_time", "close_time"):
@@ -269,7 +267,7 @@ def frame_records(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
             else:
                 text[name] = c
         out.append(
-            kept.filter(F.col("feed") == feed).select(
+            frame_ops.select_subscribed(frame_ops.route(frames, feed), subscriptions).select(
                 "recv_time",
                 F.lit(topic).alias("topic"),
                 cols["symbol"].cast("binary").alias("key"),
@@ -287,9 +285,8 @@ def stream_frames_to_topics(frames: DataFrame, subscriptions: DataFrame, records
     counts are summed over batches when read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = frame_ops.route(batch)
-        append_lake_batch(frame_records(routed, subscriptions), records_out, batch_id, ("topic",))
-        counts = frame_ops.frame_quality_counts(routed).withColumnRenamed("day", "date")
+        append_lake_batch(frame_records(batch, subscriptions), records_out, batch_id, ("topic",))
+        counts = frame_ops.frame_quality_counts(frame_ops.route(batch)).withColumnRenamed("day", "date")
         append_lake_batch(counts, quality_out, batch_id, ("date",))
 
     return _start(frames, _with_batch(write), f"{checkpoint}/frames", trigger)
