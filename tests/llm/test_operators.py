@@ -70,6 +70,28 @@ def test_token_store_round_trip(spark, docs, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_next_to_odd_white_space():
+    rng = random.Random(11)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    batches = [["a b \xa0", "\xa0\xa0c d"], ["b \xa0 c", "x \xa0\xa0c \xa0"], ["\x1cb c\x1f d\u3000", "a b\x85 \0 c"]]
+    batches += [["".join(rng.choices("ab é \xa0\u3000\x85\x1c\t\n", k=rng.randint(0, 40))) for _ in range(60)] for _ in range(40)]
+    for texts in batches:
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
+def test_tokens_of_rows_that_share_an_id(spark, tmp_path):
+    rows = [(i % 3 or None, f"text {i}", None) for i in range(90)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(table(spark, rows), str(tmp_path / "store"), path, 2)
+    got = [(r["doc_id"], r["start"], len(r["ids"]) // 4) for r in token_files.read_tokens(spark, str(tmp_path / "store")).orderBy("start").collect()]
+    assert [d or 0 for d, _, _ in got] == sorted(d or 0 for d, _, _ in rows)
+    assert [s for _, s, _ in got] == [sum(n for _, _, n in got[:i]) for i in range(len(got))]
+
+
 def test_coder_starts_at_marks():
     rng = np.random.default_rng(1)
     ids = np.minimum(rng.geometric(0.01, 1_300_000), 3000)

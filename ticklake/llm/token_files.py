@@ -137,7 +137,8 @@ class WordEncoder:
     before the single space in front of it, and their tokens are as long as
     the bytes they stand for, so many words can be encoded as one text and
     told apart afterwards.  Where white space touches white space, texts are
-    not cut.
+    not cut, and a word with white space at its ends is encoded alone, since it
+    would touch the space next to it.
     """
 
     MAX_WORDS, MAX_LENGTH = 1_500_000, 40
@@ -162,12 +163,15 @@ class WordEncoder:
         if len(self.words) > self.MAX_WORDS:
             self.words.clear()
         new = [w for w in words if w not in self.words]
-        if new:
-            ids = self._encode([" " + " ".join(new)])[0]
-            ends = np.cumsum(pc.binary_length(pa.array(new, pa.large_string())).to_numpy() + 1)
+        plain = [w for w in new if w == w.strip()]
+        if plain:
+            ids = self._encode([" " + " ".join(plain)])[0]
+            ends = np.cumsum(pc.binary_length(pa.array(plain, pa.large_string())).to_numpy() + 1)
             cuts = 4 * np.concatenate(([0], np.searchsorted(np.cumsum(self.length[ids]), ends) + 1))
             data = ids.tobytes()
-            self.words.update(zip(new, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+            self.words.update(zip(plain, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+        edged = [w for w in new if w != w.strip()]
+        self.words.update(zip(edged, (ids.tobytes() for ids in self._encode([" " + w for w in edged])), strict=True))
         found = [self.words[w] for w in words]
         for w in new:
             if len(w) > self.MAX_LENGTH:
@@ -185,10 +189,12 @@ class WordEncoder:
             firsts.append(text if _CUT in text else cut.partition(_CUT)[0])
         lists = pc.split_pattern(pa.array(marked, pa.large_string()), _CUT)
         bounds = lists.offsets.to_numpy()
-        words = lists.values.dictionary_encode()
         # The first word of a text has no space in front and is an entry of its own.
+        later = np.ones(len(lists.values), dtype=bool)
+        later[bounds[:-1]] = False
+        words = pc.if_else(pa.array(later), lists.values, pa.scalar(None, pa.large_string())).dictionary_encode()
         entries = self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist()) + [ids.tobytes() for ids in self._encode(firsts)]
-        index = words.indices.to_numpy().astype(np.int64)
+        index = words.indices.fill_null(0).to_numpy().astype(np.int64)
         index[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))
         sizes = np.array([len(e) // 4 for e in entries])
         ids, starts = np.frombuffer(b"".join(entries), dtype="<u4"), np.cumsum(sizes) - sizes
@@ -204,29 +210,45 @@ def word_encoder(model: str, run: str) -> WordEncoder:
     return WordEncoder(model)
 
 
+_pressed, _unpressed = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
+
+
 def _pack(ids: np.ndarray) -> bytes:
-    """Compressed ids, with their low bytes together, then the next ones."""
-    planes = ids.view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    """Compressed ids, with their low bytes together, then the next ones.  The first byte is the number of bytes an id takes."""
+    width = 2 if int(ids.max(initial=0)) < 1 << 16 else 4
+    planes = ids.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + _pressed(np.ascontiguousarray(planes).tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u4")
+    planes = np.frombuffer(_unpressed(memoryview(data)[1:]), dtype=np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(f"<u{data[0]}").astype("<u4")
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """(doc_id, packed): the ids of every text, with ``end`` appended."""
+    """(doc_id, packed, counts): the ids of every text, with ``end`` appended.
+
+    ``packed`` is null in one more row for each task, which holds in ``counts``
+    how often the task used each id.
+    """
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     last, run = np.array([end], dtype="<u4"), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ids, texts, held = word_encoder(model.value, run), [], [], 0
+        counts = np.zeros(max(len(encoder.length), end + 1), dtype=np.int64)
+
+        def rows(docs: list, packed: list, own: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(packed, pa.binary()), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "packed", "counts"]
+            )
 
         def packed() -> pa.RecordBatch:
-            own = [_pack(np.append(i, last)) for i in encoder.encode(texts)]
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(own, pa.binary())], names=["doc_id", "packed"])
+            nonlocal counts
+            own = [np.append(i, last) for i in encoder.encode(texts)]
+            counts += np.bincount(np.concatenate(own), minlength=len(counts))
+            return rows(ids, [_pack(i) for i in own], [None] * len(own))
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -238,19 +260,9 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
                     ids, texts, held = [], [], 0
         if ids:
             yield packed()
+        yield rows([None], [None], [counts])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, packed binary")
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in a partition."""
-    counts = np.zeros(1, dtype=np.int64)
-    for batch in batches:
-        own = np.bincount(np.concatenate([_unpack(packed.as_py()) for packed in batch.column(0)]))
-        counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
-        counts[: len(own)] += own
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, packed binary, counts array<long>")
 
 
 def _to_blocks(share: np.ndarray):
@@ -298,14 +310,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
     each other.  An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    ids = staged(tokenized(docs, tokenizer, end), "tokens")
-    frequencies = ids.select("packed").mapInArrow(_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(frequencies["id"].max()) + 1 if len(frequencies) else 1, dtype=np.int64)
+    rows = staged(tokenized(docs, tokenizer, end), "tokens")
+    ids = rows.where("packed IS NOT NULL").drop("counts")
+    frequencies = rows.select(F.posexplode("counts").alias("id", "n")).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(frequencies) or 1, dtype=np.int64)
     counts[frequencies["id"]] = frequencies["n"]
     share = shares(counts)
     spark.createDataFrame(pd.DataFrame({"id": np.arange(len(share)), "share": share})).write.parquet(f"{path}/frequencies")
     (
-        ids.repartitionByRange("doc_id")
+        ids.repartitionByRange("doc_id", F.xxhash64("packed"))
         .sortWithinPartitions("doc_id", F.xxhash64("packed"))
         .mapInArrow(_to_blocks(share), BLOCK)
         .write.parquet(f"{path}/blocks")
