@@ -24,6 +24,8 @@ def test_spread_series_pushes_time_to_scan(spark):
 def test_trade_bars_reads_only_needed_columns(spark):
     p = plan(jobs.vwap_volume_series(spark, tables_dir("sf0.001")))
     assert "In(symbol" in p
+    assert "ReadSchema: struct<symbol:string,time:timestamp,vwap:double,buy_volume:double,sell_volume:double>" in p
+    p = plan(jobs.trade_bars(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<event_time:string,symbol:string,side:string,price:double,quantity:double,trade_id:string>" in p
 
 

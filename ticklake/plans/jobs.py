@@ -26,6 +26,7 @@ from ticklake.operators import tables as table_ops
 from ticklake.operators import trades as trade_ops
 from ticklake.plans import backfill as backfill_plan
 from ticklake.plans import dashboard as panels
+from ticklake.plans import trade_store
 from ticklake.sources import warehouse
 from ticklake.sqltext import with_ctes
 from ticklake.sources.lake import read_table, scan_lake_feed as _scan, table_path
@@ -167,8 +168,13 @@ def quote_sequence_check(spark: SparkSession, root: str) -> DataFrame:
 # the bar aggregates to the Parquet scan; the time predicate is on a
 # derived bucket, so the jobs add an equivalent (or wider) predicate on
 # the stored column, which Parquet row-group statistics can skip on.
-# Trade bars get no such time pre-filter: deduplication keeps a trade's
-# earliest copy, which may lie outside the range.
+# Panels over trades read stored facts and bars instead: deduplication keeps a
+# trade's earliest copy, which may lie outside the range.
+
+
+def _stored_trades(spark: SparkSession, root: str) -> trade_store.TradeStore:
+    _session.configure(spark)
+    return trade_store.open_store(spark, table_path(root, "lake_trades"))
 
 
 def _selected_candles(spark: SparkSession, root: str, sel: panels.Selection) -> DataFrame:
@@ -194,11 +200,11 @@ def candle_series(spark: SparkSession, root: str, sel: panels.Selection = panels
 
 
 def vwap_volume_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.vwap_volume_series(lake_trade_bars(spark, root), sel)
+    return panels.vwap_volume_series(_stored_trades(spark, root).bars(sel.start, sel.end), sel)
 
 
 def buy_sell_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.buy_sell_series(lake_trade_bars(spark, root), sel)
+    return panels.buy_sell_series(_stored_trades(spark, root).bars(sel.start, sel.end), sel)
 
 
 def spread_series(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
@@ -210,7 +216,7 @@ def total_volume(spark: SparkSession, root: str, sel: panels.Selection = panels.
 
 
 def trade_count_in_range(spark: SparkSession, root: str, sel: panels.Selection = panels.DEFAULT_SELECTION) -> DataFrame:
-    return panels.trade_count_in_range(lake_facts(spark, root), sel)
+    return panels.trade_count_in_range(_stored_trades(spark, root).facts(sel.start, sel.end), sel)
 
 
 def last_price(spark: SparkSession, root: str, symbols: tuple[str, ...] = panels.DEFAULT_SELECTION.symbols) -> DataFrame:
@@ -224,7 +230,7 @@ def list_symbols(spark: SparkSession, root: str) -> DataFrame:
 def symbol_day_stats(
     spark: SparkSession, root: str, symbol: str = panels.DEFAULT_SYMBOL, as_of: dt.datetime = panels.DEFAULT_AS_OF
 ) -> DataFrame:
-    return panels.symbol_day_stats(lake_facts(spark, root), symbol, as_of)
+    return panels.symbol_day_stats(_stored_trades(spark, root).facts(as_of, as_of), symbol, as_of)
 
 
 def latest_bars(spark: SparkSession, root: str, symbol: str = panels.DEFAULT_SYMBOL, n: int = 10) -> DataFrame:
@@ -238,11 +244,11 @@ def recent_vwap(
     as_of: dt.datetime = panels.DEFAULT_AS_OF,
     lookback: dt.timedelta = dt.timedelta(minutes=10),
 ) -> DataFrame:
-    return panels.recent_vwap(lake_trade_bars(spark, root), symbol, as_of, lookback)
+    return panels.recent_vwap(_stored_trades(spark, root).bars(as_of - lookback, as_of), symbol, as_of, lookback)
 
 
 def daily_summary(spark: SparkSession, root: str, as_of: dt.datetime = panels.DEFAULT_AS_OF) -> DataFrame:
-    return panels.daily_summary(lake_facts(spark, root), as_of)
+    return panels.daily_summary(_stored_trades(spark, root).facts(as_of, as_of), as_of)
 
 
 def buy_sell_imbalance(
@@ -252,7 +258,7 @@ def buy_sell_imbalance(
     as_of: dt.datetime = panels.DEFAULT_AS_OF,
     lookback: dt.timedelta = dt.timedelta(hours=1),
 ) -> DataFrame:
-    return panels.buy_sell_imbalance(lake_trade_bars(spark, root), symbols, as_of, lookback)
+    return panels.buy_sell_imbalance(_stored_trades(spark, root).bars(as_of - lookback, as_of), symbols, as_of, lookback)
 
 
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
