@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,48 +99,33 @@ def realized_volatility_daily(returns: DataFrame) -> DataFrame:
 def ewma_close(candle_bars: DataFrame, alpha: float = 0.1) -> DataFrame:
     """EWMA of closes per symbol, bar by bar: e0 = c0, e = alpha c + (1 - alpha) e_prev.
 
-    Two levels, both exact.  Per (symbol, UTC day) the recursion runs
-    from a zero start (``L``), together with the day's bar count.  Per
-    symbol, the days' end values are chained into the value carried into
-    each day; every bar then adds the carried value, decayed by its
-    position in the day.  The per-day groups hold at most 1,440 bars and
-    the per-symbol groups one row per day.
+    Two levels, both exact.  Within a (symbol, UTC day) the recursion runs over
+    the sorted closes, at most 1,440, starting from zero.  Across a symbol's days
+    it runs over one end value for each day.  Every bar then adds the value that
+    its day began with, decayed by the bar's place in the day.
     """
-    b = 1.0 - alpha
-    bars = candle_bars.select("symbol", "time", "close", utc_date("time").alias("day"))
-
-    def within_day(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("time")
-        closes = pdf["close"].to_numpy(dtype="float64")
-        local = np.empty(len(closes))
-        acc = 0.0
-        for i, c in enumerate(closes):
-            acc = alpha * c + b * acc
-            local[i] = acc
-        return pdf.assign(pos=np.arange(len(closes), dtype="int64"), local=local)
-
-    local = bars.groupBy("symbol", "day").applyInPandas(
-        within_day, "symbol string, time timestamp, close double, day date, pos bigint, local double"
+    decay = 1.0 - alpha
+
+    def running(values: str, start: F.Column, step) -> F.Column:
+        """The start value, and the value after each element."""
+        # A null close makes every later value null, so the array must allow nulls.
+        return F.aggregate(values, F.array(start).cast("array<double>"), lambda done, x: F.concat(done, F.array(step(F.element_at(done, -1), x))))
+
+    days = candle_bars.groupBy("symbol", utc_date("time").alias("day")).agg(F.sort_array(F.collect_list(F.struct("time", "close"))).alias("bars"))
+    local = running("bars", F.lit(0.0), lambda last, bar: alpha * bar["close"] + decay * last)
+    days = days.withColumn("local", local).select(
+        "symbol", "day", "bars", "local", F.struct("day", F.size("bars").alias("n"), F.element_at("local", -1).alias("end")).alias("own")
     )
-    days = local.groupBy("symbol", "day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.struct("pos", "local")).getField("local").alias("day_end"),
-        F.min(F.struct("time", "close")).getField("close").alias("day_first"),
+    chained = days.groupBy("symbol").agg(
+        F.sort_array(F.collect_list("own")).alias("ends"), F.min(F.struct("day", F.col("bars")[0]["close"].alias("close"))).alias("first")
     )
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        carry = float(pdf["day_first"].iloc[0])
-        carried = np.empty(len(pdf))
-        for i, (n, end) in enumerate(zip(pdf["n"].to_numpy(), pdf["day_end"].to_numpy())):
-            carried[i] = carry
-            carry = (b ** int(n)) * carry + float(end)
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "day": pdf["day"].to_numpy(), "carry": carried})
-
-    carries = days.groupBy("symbol").applyInPandas(chain, "symbol string, day date, carry double")
-    decay = F.pow(F.lit(b), F.col("pos") + 1)
-    return local.join(carries, ["symbol", "day"]).select(
-        "symbol", "time", "close", (decay * F.col("carry") + F.col("local")).alias("ewma")
+    carried = running("ends", F.col("first.close"), lambda last, day: F.pow(F.lit(decay), day["n"]) * last + day["end"])
+    carries = chained.withColumn("carried", carried).select("symbol", F.posexplode("ends").alias("i", "own"), "carried").select(
+        "symbol", F.col("own.day").alias("day"), F.get("carried", F.col("i")).alias("carry")
+    )
+    return days.join(carries, ["symbol", "day"]).select("symbol", "carry", "local", F.posexplode("bars").alias("i", "bar")).select(
+        "symbol", "bar.time", "bar.close",
+        (F.pow(F.lit(decay), F.col("i") + 1) * F.col("carry") + F.get("local", F.col("i") + 1)).alias("ewma"),
     )
 
 
@@ -270,11 +253,14 @@ def late_trades_behind_watermark(decoded_trades: DataFrame, delay_us: int = MINU
     Records are ordered by (broker time, partition, offset) across all
     symbols.  The running maximum is taken within each broker-time chunk
     by a window, and across chunks from one maximum per chunk.  Chunks are
-    short, since each one holds the records of all symbols.
+    short, since each one holds the records of all symbols.  Decoding costs more
+    than storing, so the decoded times are stored once for both steps.
     """
     rows = decoded_trades.withColumn("et", parse_event_time("event_time")).filter(
         F.col("symbol").isNotNull() & F.col("et").isNotNull()
-    ).withColumn("chunk", bucket_start("timestamp", chunk_seconds)).withColumn("trade_id_typed", parse_id("trade_id"))
+    ).withColumn("chunk", bucket_start("timestamp", chunk_seconds)).select(
+        "timestamp", "partition", "offset", "symbol", "et", "chunk", parse_id("trade_id").alias("trade_id_typed")
+    ).checkpoint()
     order = ["timestamp", "partition", "offset"]
     inner = Window.partitionBy("chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_inner = rows.withColumn("inner_max", F.max("et").over(inner))

@@ -10,10 +10,12 @@ date predicates prune partitions) or over bars derived on the fly.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators.bars import BAR_CTES, FACT_CTES
@@ -288,19 +290,18 @@ def panels(
 
 
 def refresh(panel_frames: dict[str, DataFrame], refreshes: int = 1, interval_seconds: float = 5.0) -> DataFrame:
-    """Evaluate every panel ``refreshes`` times, ``interval_seconds`` apart.
+    """Evaluate every panel ``refreshes`` times, ``interval_seconds`` apart, and return the last result.
 
-    Returns, per refresh and panel, the number of rows the panel showed.
-    Panel results are small (one selection's bars), so each refresh
-    brings them to the driver as a dashboard would.
+    One row for each row of a panel: panel, place (from 0, in the panel's order)
+    and content, a JSON object.  A refresh stores its result in the shared
+    checkpoint folder, all panels at once, where a dashboard reads it.
     """
-    import time
-
-    spark = next(iter(panel_frames.values())).sparkSession
-    rows = []
+    parts = [
+        rows.select(F.lit(name).alias("panel"), (F.row_number().over(Window.orderBy(F.lit(1))) - 1).alias("place"), F.to_json(F.struct("*")).alias("content"))
+        for name, rows in panel_frames.items()
+    ]
     for i in range(refreshes):
         if i:
             time.sleep(interval_seconds)
-        for name, df in panel_frames.items():
-            rows.append((i, name, len(df.collect())))
-    return spark.createDataFrame(rows, "refresh int, panel string, rows bigint")
+        shown = reduce(DataFrame.unionByName, parts).checkpoint()
+    return shown

@@ -79,28 +79,34 @@ def fact_trades(spark: SparkSession, root: str) -> DataFrame:
     return lake_facts(spark, root)
 
 
-def _checked_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Feeds written with the reason of each failing row, read back."""
+def _checked_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...], work: str) -> dict[str, DataFrame]:
+    """Feeds written under ``work`` with the reason of each failing row, read back."""
     rules = {
         "trades": ("lake_trades", trade_ops.reject_reason()),
         "klines": ("lake_klines", quarantine.candle_reject_reason()),
         "quotes": ("lake_quotes", quarantine.quote_reject_reason()),
     }
-    work = _session.fresh_work_dir(spark, "quarantine")
     return {
         feed: quarantine.split_feed(_tables(spark, root, rules[feed][0]), rules[feed][1], f"{work}/{feed}") for feed in feeds
     }
 
 
 def validate_lake_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Stored trades that can't become facts, set aside with their reason."""
-    return quarantine.set_aside(_checked_feeds(spark, root, ("trades",))["trades"])
+    """Stored trades that can't become facts, set aside with their reason.
+
+    The number of rows by reason is stored beside them, in ``trades-counts``.
+    """
+    work = _session.fresh_work_dir(spark, "validated")
+    checked = _checked_feeds(spark, root, ("trades",), work)["trades"]
+    quarantine.reason_counts(checked, "trades").coalesce(1).write.parquet(f"{work}/trades-counts")
+    return quarantine.set_aside(checked)
 
 
 def quarantine_lake_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Set failing rows of all three feeds aside, and count rows per feed and reason."""
+    work = _session.fresh_work_dir(spark, "quarantine")
     counts = [quarantine.reason_counts(rows, feed) for feed, rows in
-              _checked_feeds(spark, root, ("trades", "klines", "quotes")).items()]
+              _checked_feeds(spark, root, ("trades", "klines", "quotes"), work).items()]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
@@ -475,11 +481,12 @@ def warehouse_append(spark: SparkSession, root: str, url: str | None = None) ->
     """Append the facts to a warehouse table over JDBC, in batches of 10,000 with 2 writers, and read back.
 
     Without ``url`` the warehouse is an in-memory database private to
-    this Spark process.
+    this Spark process.  The facts are stored first, so that only the writing
+    is limited to 2 tasks, not the deduplication.
     """
     target = url or warehouse.private_database_url()
     table = "fact_trades"
-    warehouse.append(lake_facts(spark, root), target, table, batch_size=10_000, writers=2)
+    warehouse.append(lake_facts(spark, root).checkpoint(), target, table, batch_size=10_000, writers=2)
     return warehouse.read(spark, target, table).select(*trade_ops.FACT_COLUMNS)
 
 
@@ -642,6 +649,8 @@ def dashboard_refresh(spark: SparkSession, root: str, sel: panels.Selection = pa
                       as_of: dt.datetime = panels.DEFAULT_AS_OF, refreshes: int = 1) -> DataFrame:
     """Refresh every panel of the dashboard over serving tables built once from the lake.
 
+    Returns the panels' rows, each as JSON text with its panel's name and its place there.
+
     The facts and the three bar tables are checkpointed to the shared
     checkpoint folder, so each refresh reads them instead of recomputing
     them from the lake.
