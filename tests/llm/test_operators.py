@@ -243,6 +243,20 @@ def test_leaks_survive_small_edits(spark):
         assert min(plain.edits_within(p.decode(), region) for p in probes) <= r["edits"]
 
 
+@pytest.mark.parametrize("block", [decontaminate.BYTES_PER_BLOCK, 500])
+def test_parts_of_items_and_short_items_are_found(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BYTES_PER_BLOCK", block)
+    rng = random.Random(13)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n))
+    items = [(i, prose(80)) for i in range(4)] + [(4, "nine little words in a row"), (5, "tiny")]
+    part = 3 * decontaminate.PROBE // 2
+    texts = [f"{prose(30)} {items[i][1][at : at + part]} {prose(30)}" for i in range(4) for at in range(0, len(items[i][1]) - part, 23)]
+    texts += [f"{prose(9)} Nine little  words in a row", "nine little words on a row tiny", prose(500)]
+    want = {(k, i) for k, t in enumerate(texts) for i, item in items[:4] if any(item[a : a + decontaminate.PROBE] in t for a in range(len(item) - decontaminate.PROBE + 1))}
+    got = decontaminate.leaks(table(spark, [(i, t, None) for i, t in enumerate(texts)]), table(spark, items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want | {(len(texts) - 3, 4)}
+
+
 def test_only_rows_that_hold_a_passage_go(spark):
     item = " ".join(f"word{i}" for i in range(30))
     rows = [(None, f"so {item}", "s"), (None, "clean", "s"), (4, item, "s"), (4, "clean too", "s"), (4, None, "s"), (None, None, None)]

@@ -13,17 +13,23 @@ block meets every document once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.staging import staged
+
 #: Length of a q-gram: eight bytes fill one machine word.
 Q = 8
-#: Length of the probes that items are cut into, in bytes.
+#: Length of the probes that items are cut into, in bytes.  Each begins half a
+#: probe after the one before, so a quote of one and a half probes holds a whole one.
 PROBE = 128
-#: Shorter items are common phrases rather than evidence of a leak.
+#: Shorter items match only unedited.  They may be common phrases, which is no
+#: reason to drop a document.
 MIN_ITEM = 50
 #: Edits allowed for each byte of a probe.
 EDIT_RATE = 0.08
@@ -52,13 +58,13 @@ class Probes:
         self.item, self.text = [], []
         for item, text in items:
             text = normalized(text)
-            if len(text) >= MIN_ITEM:
-                starts = range(0, max(1, len(text) - PROBE + 1), PROBE) if len(text) > PROBE else [0]
-                for start in sorted({*starts, max(0, len(text) - PROBE)}):
+            if len(text) >= Q:
+                last = max(0, len(text) - PROBE)
+                for start in sorted({*range(0, last, PROBE // 2), last}):
                     self.item.append(item)
                     self.text.append(text[start : start + PROBE])
         self.length = np.array([len(t) for t in self.text], dtype=np.int64)
-        self.edits = (self.length * EDIT_RATE).astype(np.int64)
+        self.edits = np.where(self.length < MIN_ITEM, 0, self.length * EDIT_RATE).astype(np.int64)
         self.least = self.length + 1 - Q - Q * self.edits
         codes = [_grams(t) for t in self.text]
         all_codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
@@ -164,20 +170,27 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     benchmark: (item_id, text).  Positions count bytes of the text in lower
     case with single spaces.  Each passage is told with its fewest edits.
-    Items under ``MIN_ITEM`` bytes, null and empty texts match nothing; equal
-    items are all told.  Rows without an id, or with repeated ones, are
-    searched like any others.
+    Items under ``MIN_ITEM`` bytes match only unedited; those under ``Q`` bytes,
+    null and empty texts match nothing; equal items are all told.  Rows without
+    an id, or with repeated ones, are searched like any others.
     """
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_BLOCK))
-    columns = []
+    found = []
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(Probes([(r["item_id"], r["text"]) for r in own]))
-        columns.append(_search(index)("text"))
+        own = [(r["item_id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+        # Short items need few shared q-grams, so they are searched apart, not to slow the others down.
+        short = [len(normalized(text)) < MIN_ITEM for _, text in own]
+        parts = [[item for item, s in zip(own, short, strict=True) if s == kind] for kind in (False, True)]
+        indexes = [docs.sparkSession.sparkContext.broadcast(Probes(part)) for part in parts if part or part is parts[0]]
+        hits = docs.select("doc_id", F.concat(*[_search(index)("text") for index in indexes]).alias("found")).select("doc_id", F.inline("found"))
+        if blocks > 1:
+            hits = staged(hits, "leaks")
+            for index in indexes:
+                index.unpersist()
+        found.append(hits)
     return (
-        docs.select("doc_id", F.concat(*columns).alias("found"))
-        .select("doc_id", F.inline("found"))
+        reduce(DataFrame.unionByName, found)
         .groupBy("doc_id", "item_id", "start")
         .agg(F.min_by("end", "edits").alias("end"), F.min("edits").alias("edits"))
         .select("doc_id", "item_id", "start", "end", "edits")
@@ -188,7 +201,9 @@ def remove_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without the documents that hold a benchmark passage.
 
     Rows are judged by their own text, also where they share an id or have none.
+    Items under ``MIN_ITEM`` bytes don't count.
     """
+    benchmark = benchmark.where(F.octet_length("text") >= MIN_ITEM)
     row = F.xxhash64("doc_id", "text")
     held = leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("held")).distinct()
     return docs.alias("docs").join(held.alias("leaked"), F.xxhash64("docs.doc_id", "docs.text") == F.col("leaked.held"), "left_anti")
