@@ -288,6 +288,16 @@ def test_pipeline_keeps_columns_of_any_name(spark, docs, tmp_path):
     assert dealt and {r["kept"] for r in dealt} == {"own"} and {type(r["shard"]) for r in dealt} == {int}
 
 
+def test_repeated_ids_teach_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "learn", lambda values, bad: seen.append(len(bad)) or [])
+    rows, labels = table(spark, [(i % 3, f"text {i}", None) for i in range(300)]), table(spark, [(i % 3, 1) for i in range(30)], "doc_id long, quality int")
+    quality.learned_rules(rows, labels)
+    many = spark.range(40_000).selectExpr("id doc_id", "1 quality")
+    quality.learned_rules(many.selectExpr("doc_id", "'a' text"), many, sample=400)
+    assert seen[0] == 3 and 300 < seen[1] < 500
+
+
 def test_learned_rules_hold_on_unseen_rows():
     rng = np.random.default_rng(2)
     values = {"symbols": rng.random(4000), "length": rng.random(4000)}

@@ -174,12 +174,15 @@ def learned_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> l
     """Learn from about ``sample`` labelled documents, chosen by a hash of their ids.
 
     labels: (doc_id, quality), 0 for documents to reject.  Rows with a null in
-    either are left out, and so are labels without a document.
+    either are left out, and so are labels without a document.  An id counts
+    once: the lowest of its labels, with the first of its texts in their order.
     """
     labels = labels.select("doc_id", "quality").dropna()
     share = min(1.0, sample / max(1, labels.count()))
-    chosen = staged(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))), "quality-labels")
-    stats = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", _measured("text").alias("stats"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    chosen = staged(labels.where(place <= min(int(share * 2**63), 2**63 - 1)).groupBy("doc_id").agg(F.min("quality").alias("quality")), "quality-labels")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    stats = texts.select("doc_id", "quality", _measured("text").alias("stats"))
     rows = stats.select("doc_id", "quality", *[c.alias(n) for n, c in _ratios(F.col("stats")).items()]).toPandas()
     rows = rows.sort_values(list(rows.columns)).sample(frac=1, random_state=0)
     return learn({n: rows[n].to_numpy() for n in _ratios(F.col("stats"))}, rows["quality"].to_numpy() == 0)
