@@ -55,3 +55,9 @@ def test_every_key_has_its_own_number():
         assert table.find([b"", b"x", b"-1"]).tolist() == [-1] * 3
     with pytest.raises(ValueError):
         byte_pairs.PerfectHash([b"a", b"a"])
+
+
+def test_slices_bound_what_is_held():
+    texts = ["ab", "", "cde", "f" * 9, "", "g"]
+    assert list(byte_pairs.in_slices(texts, 4)) == [["ab", "", "cde"], ["f" * 9], ["", "g"]]
+    assert list(byte_pairs.in_slices([])) == []

@@ -34,6 +34,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Merged pieces that a Python process remembers, of at most so many bytes each.
 REMEMBERED, REMEMBERED_BYTES = 1 << 19, 64
 
+#: Characters or bytes that are worked on at a time.  Every piece of a text takes some ten times its own size.
+AT_A_TIME = 1 << 21
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -168,6 +171,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def in_slices(values: list, size: int = AT_A_TIME) -> Iterator[list]:
+    """Consecutive values in lists that end once they hold ``size`` characters or bytes."""
+    held, length = [], 0
+    for value in values:
+        held.append(value)
+        length += len(value)
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 @lru_cache(maxsize=1)
 def _shared(run: str, load) -> BytePairs:
     """The vocabulary of one run in this Python process, for all its tasks."""
@@ -191,13 +207,14 @@ class Codec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _shared(run, load)
             for texts in batches:
-                ids = pairs.encode([t or "" for t in texts.to_pylist()])
-                yield pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+                slices = in_slices([t or "" for t in texts.to_pylist()])
+                yield pa.array([i.astype("<u4").tobytes() for part in slices for i in pairs.encode(part)], pa.binary())
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _shared(run, load)
             for ids in batches:
-                yield pa.array(pairs.decode([np.frombuffer(i or b"", "<u4") for i in ids.to_pylist()]), pa.binary())
+                slices = in_slices([i or b"" for i in ids.to_pylist()])
+                yield pa.array([t for part in slices for t in pairs.decode([np.frombuffer(i, "<u4") for i in part])], pa.binary())
 
         self._encode = F.arrow_udf(encode, "binary")
         self._decode = F.arrow_udf(decode, "binary")
