@@ -51,3 +51,12 @@ def test_state_has_one_partition_for_each_core(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert 0 < len(glob.glob(f"{work.removeprefix('file:')}/checkpoint/freshness/state/0/[0-9]*")) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_share_of_the_backlog_has_files_for_all_cores(spark):
+    work, cores = session.fresh_work_dir(spark, "replay"), spark.sparkContext.defaultParallelism
+    topics.stage_backlog(spark.range(12_000), f"{work}/rows", ("id",))
+    stream = topics.backlog_stream(spark, f"{work}/rows", ROWS)
+    assert len(spark.read.parquet(f"{work}/rows").inputFiles()) >= min(cores, 12)
+    got = batches(stream, f"{work}/checkpoint")
+    assert len(got) <= topics.BACKLOG_BATCHES and [i for batch in got for i in batch] == list(range(12_000))
