@@ -40,6 +40,30 @@ def test_upsert_replaces_adds_and_removes(spark, bars):
     assert not [t for t in spark.catalog.listTables(database) if t.name.startswith(f"{name}__stage")]
 
 
+def test_facts_move_between_days_and_new_ones_are_worked_out_once(spark):
+    database = tables.work_database(spark, session.checkpoint_root(spark))
+    table = tables.unique_table(database, "facts")
+    late = DAY + dt.timedelta(days=1)
+    columns = "symbol string, event_time timestamp, trade_id bigint, price double, quantity double, side string"
+
+    def facts(*rows):
+        return spark.createDataFrame([(s, t, i, 1.0, 1.0, "BUY") for s, t, i in rows], columns)
+
+    tables.create_table(tables.with_partitions(facts(("A", late, 1), ("A", DAY, 2)), "event_time", ("date",)), table, ["trade_id"])
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(symbol):
+        worked_out.add(1)
+        return symbol
+
+    new = facts(("A", DAY, 1), ("A", late, 2), ("B", DAY, 2)).withColumn("symbol", counted("symbol"))
+    tables.upsert(spark, table, new, ("symbol", "trade_id"), "event_time", tables.earliest_fact)
+    assert {(r["symbol"], r["event_time"].day, r["trade_id"]) for r in spark.table(table).collect()} == {("A", 5, 1), ("A", 5, 2), ("B", 5, 2)}
+    assert [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["date=2024-03-05"]
+    assert worked_out.value == 3
+
+
 def test_selection_reads_only_its_partitions(spark, bars):
     chosen = spark.table(bars).filter(tables.partition_filter(DAY, DAY, "time", ["", "A"]))
     assert {r["symbol"] for r in chosen.collect()} == {"", "A"}
