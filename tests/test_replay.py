@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import glob
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticklake import schemas, session
@@ -60,3 +62,24 @@ def test_a_share_of_the_backlog_has_files_for_all_cores(spark):
     assert len(spark.read.parquet(f"{work}/rows").inputFiles()) >= min(cores, 12)
     got = batches(stream, f"{work}/checkpoint")
     assert len(got) <= topics.BACKLOG_BATCHES and [i for batch in got for i in batch] == list(range(12_000))
+
+
+def test_files_of_a_backlog_have_about_one_size(spark):
+    work = session.fresh_work_dir(spark, "replay")
+    topics.stage_backlog(spark.range(40_001), f"{work}/rows", ("id",))
+    sizes = [r["count"] for r in spark.read.parquet(f"{work}/rows").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 40_001 and len(sizes) % spark.sparkContext.defaultParallelism == 0 and min(sizes) > max(sizes) / 2
+
+
+def test_writes_of_a_batch_run_at_once_and_fail_together(spark):
+    both, ended = threading.Barrier(2, timeout=30), []
+
+    def write():
+        both.wait()
+        ended.append(spark.range(3).count())
+
+    feeds.side_by_side(spark, write, write)
+    assert ended == [3, 3]
+    with pytest.raises(ZeroDivisionError):
+        feeds.side_by_side(spark, lambda: 1 / 0, lambda: ended.append(4))
+    assert ended == [3, 3, 4]
